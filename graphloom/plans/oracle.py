@@ -1,0 +1,15 @@
+"""Reference SQL for the jobs, as DuckDB text over the base tables."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_DIR = Path(__file__).resolve().parent / "sql"
+
+
+def sql_text(name: str) -> str:
+    """The reference SQL stored as ``sql/<name>.sql``."""
+    return (_DIR / f"{name}.sql").read_text()
+
+
+ORACLE_SQL: dict[str, str] = {}
