@@ -53,3 +53,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def write_lines(df: DataFrame, path: str, col: str = "line") -> None:
     """Write one report sentence per row as UTF-8 text (rows without one are skipped)."""
     df.select(col).where(df[col].isNotNull()).write.mode("overwrite").text(path)
+
+
+_SQL_DIR = Path(__file__).resolve().parent / "sql"
+
+
+def sql_text(name: str) -> str:
+    """Reference SQL (DuckDB dialect, over the base tables as views) stored
+    beside the jobs as ``sql/<name>.sql``; tests compare the jobs with it."""
+    return (_SQL_DIR / f"{name}.sql").read_text()
