@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.rounds import RoundStore
+from graphloom.rounds import RoundStore, observed
 
 
 @dataclass
@@ -89,8 +89,8 @@ def build_layout(
     layout_path = f"{store.run_dir}/layout/edges"
     compact_obs = Observation("edge_layout")
     compact.observe(compact_obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(layout_path)
-    figures = dict(obs.get)
-    rows = int(compact_obs.get["rows"] or 0)
+    figures = observed(obs)
+    rows = int(observed(compact_obs).get("rows") or 0)
     written = spark.read.parquet(layout_path)
 
     # Sources with more edges than one partition's share are salted.

@@ -1,10 +1,12 @@
 """Weighted single-source shortest paths, their tree, and the paths themselves.
 
-Costs are found by synchronous Bellman-Ford on the frontier engine. Each
-vertex holds ``struct(dist, hops, pred)`` and the merge is ``min`` of that
-struct, so among equal costs the fewest hops win, then the smallest
-predecessor id. That order is a fixed point of the relaxation, so the result
-does not depend on how messages are grouped or in what order they arrive.
+Costs are found by synchronous Bellman-Ford on the frontier engine, run on
+the graph with its chains contracted (:mod:`graphloom.operators.chains`).
+Each vertex holds ``struct(dist, hops)`` and the merge is ``min`` of that
+struct, so among equal costs the fewest hops win. The predecessor is the
+smallest id offering that least ``(dist, hops)``, found by one aggregation
+once the costs are final. None of this depends on how messages are grouped
+or in what order they arrive.
 
 * Integral weights are summed as ``bigint`` (costs past 32 bits stay exact;
   ANSI mode raises on 64-bit overflow); other numeric weights as ``double``.
@@ -20,15 +22,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 from graphloom import workspace
 from graphloom.graph import Graph
+from graphloom.operators import chains
 from graphloom.operators.layout import build_layout
 from graphloom.operators.propagate import propagate
-from graphloom.rounds import RoundStore
+from graphloom.rounds import RoundStore, observed
 
 
 class UnknownSourceError(ValueError):
@@ -68,6 +71,24 @@ def _source_check(source):
     return check
 
 
+def _weighted_pairs(spark: SparkSession, graph: Graph, weight: str, store: RoundStore) -> tuple[DataFrame, str]:
+    """Edges collapsed to their smallest weight per ``(src, dst)``, written
+    once; raises if any edge has a null weight."""
+    wtype = _weight_type(graph, weight)
+    obs = Observation("weights")
+    edges = (
+        graph.edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+        .select("src", "dst", F.col(weight).cast(wtype).alias("w"))
+        .observe(obs, F.sum(F.col("w").isNull().cast("long")).alias("null_weights"))
+    )
+    path = f"{store.run_dir}/pairs"
+    edges.groupBy("src", "dst").agg(F.min("w").alias("w")).write.mode("overwrite").parquet(path)
+    nulls = int(observed(obs).get("null_weights") or 0)
+    if nulls:
+        raise NullWeightError(f"{nulls} edges have a null weight")
+    return spark.read.parquet(path), wtype
+
+
 def shortest_path_tree(
     graph: Graph, source, weight: str = "weight", run_dir: str | None = None
 ) -> DataFrame:
@@ -78,37 +99,48 @@ def shortest_path_tree(
     ``u -> v`` such that ``dist(u) + w = dist(v)`` and
     ``hops(u) + 1 = hops(v)``. All three are null where ``source`` does not
     reach; ``pred`` is null for the source.
+
+    The loop carries ``(dist, hops)`` over the graph with its chains
+    contracted; ``pred`` then follows from one aggregation over the edges,
+    the least ``(dist(u) + w, hops(u) + 1, u)`` offered to each vertex.
+    The finished tree is written once, and a rerun with the same
+    ``run_dir`` reads it back.
     """
     spark = graph.vertices.sparkSession
     store = RoundStore(spark, run_dir or workspace.job_dir(spark, "shortest_path_tree"))
-    layout, wtype = _weighted_layout(spark, graph, weight, store)
-    try:
-        is_source = F.col("id") == F.lit(source)
-        origin = F.struct(
-            F.lit(0).cast(wtype).alias("dist"), F.lit(0).alias("hops"), F.lit(None).cast(graph.vertices.schema["id"].dataType).alias("pred")
-        )
-        start = graph.vertices.select(
-            "id", F.when(is_source, origin).alias("val"), F.coalesce(is_source, F.lit(False)).alias("active")
-        )
-        candidate = F.struct(
-            (F.col("val.dist") + F.col("weight")).alias("dist"),
-            (F.col("val.hops") + F.lit(1)).alias("hops"),
-            F.col("id").alias("pred"),
-        )
-        run = propagate(
-            spark,
-            start,
-            layout,
-            candidate,
-            "min",
-            store,
-            fail_after_vertex_count=True,
-            start_metrics={"has_source": F.max(is_source.cast("int"))},
-            check_start=_source_check(source),
-        )
-    finally:
-        layout.release()
-    return run.state.select("id", F.col("val.dist").alias("dist"), F.col("val.hops").alias("hops"), F.col("val.pred").alias("pred"))
+    if store.latest("tree") is not None:
+        return store.read(0, "tree")
+    pairs, wtype = _weighted_pairs(spark, graph, weight, store)
+    is_source = F.col("id") == F.lit(source)
+    origin = F.struct(F.lit(0).cast(wtype).alias("dist"), F.lit(0).alias("hops"))
+    start = graph.vertices.select("id", F.when(is_source, origin).alias("val"))
+    edges = pairs.select("src", "dst", F.struct(F.col("w").alias("dist"), F.lit(1).alias("hops")).alias("a"))
+    final = chains.solve(
+        spark,
+        start,
+        edges,
+        chains.add_cost_and_hops(),
+        store,
+        keep=is_source,
+        fail_after_vertex_count=True,
+        start_metrics={"has_source": F.max(is_source.cast("int"))},
+        check_start=_source_check(source),
+    ).select("id", F.col("val.dist").alias("dist"), F.col("val.hops").alias("hops"))
+    senders = final.where(F.col("dist").isNotNull()).select(F.col("id").alias("src"), F.col("dist").alias("du"), F.col("hops").alias("hu"))
+    offers = (
+        pairs.join(senders, "src")
+        .groupBy("dst")
+        .agg(F.min(F.struct((F.col("du") + F.col("w")).alias("cd"), (F.col("hu") + F.lit(1)).alias("ch"), F.col("src").alias("u"))).alias("b"))
+    )
+    id_type = graph.vertices.schema["id"].dataType
+    tree = final.join(offers, F.col("id") == F.col("dst"), "left").select(
+        "id",
+        "dist",
+        "hops",
+        F.when(F.col("dist").isNotNull() & ~is_source, F.col("b.u")).cast(id_type).alias("pred"),
+    )
+    out, _ = store.write(tree, 0, name="tree")
+    return out
 
 
 def shortest_costs(graph: Graph, source, weight: str = "weight", run_dir: str | None = None) -> DataFrame:

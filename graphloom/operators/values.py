@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from graphloom import workspace
 from graphloom.graph import Graph
-from graphloom.operators.layout import build_layout
-from graphloom.operators.propagate import propagate
+from graphloom.operators import chains
 from graphloom.rounds import RoundStore
 
 
@@ -22,27 +21,25 @@ def _store(spark: SparkSession, job: str, run_dir: str | None) -> RoundStore:
     return RoundStore(spark, run_dir or workspace.job_dir(spark, job))
 
 
-def _distinct_pairs(spark: SparkSession, graph: Graph, store: RoundStore):
-    layout, _ = build_layout(spark, graph.edges.select("src", "dst"), store, aggregates={"n": F.count(F.lit(1))})
-    return layout
+def _pairs(graph: Graph) -> DataFrame:
+    """One edge per ``(src, dst)`` with a unit transfer ``a``."""
+    return graph.edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).groupBy(
+        "src", "dst"
+    ).agg(F.min(F.lit(1)).alias("a"))
 
 
 def propagate_max(graph: Graph, value: str = "value", run_dir: str | None = None) -> DataFrame:
     """Each vertex's largest non-null value among itself and every vertex with
     a directed path to it: ``(id, value)``. Null when all of those are null.
 
-    Every vertex with a value sends in the first round; afterwards only
-    vertices whose value just rose send, and only to neighbours they improve.
+    Chains are contracted first; then every vertex with a value sends, and
+    afterwards only vertices whose value just rose send.
     """
     spark = graph.vertices.sparkSession
     store = _store(spark, "propagate_max", run_dir)
-    layout = _distinct_pairs(spark, graph, store)
-    try:
-        start = graph.vertices.select("id", F.col(value).alias("val"), F.col(value).isNotNull().alias("active"))
-        run = propagate(spark, start, layout, F.col("val"), "max", store)
-    finally:
-        layout.release()
-    return run.state.select("id", F.col("val").alias(value))
+    start = graph.vertices.select("id", F.col(value).alias("val"))
+    out = chains.solve(spark, start, _pairs(graph), chains.carry_unchanged("max"), store)
+    return out.select("id", F.col("val").alias(value))
 
 
 def propagate_min_id(graph: Graph, run_dir: str | None = None) -> DataFrame:
@@ -50,34 +47,24 @@ def propagate_min_id(graph: Graph, run_dir: str | None = None) -> DataFrame:
     ``(id, min_ancestor)``."""
     spark = graph.vertices.sparkSession
     store = _store(spark, "propagate_min_id", run_dir)
-    layout = _distinct_pairs(spark, graph, store)
-    try:
-        start = graph.vertices.select("id", F.col("id").alias("val"), F.lit(True).alias("active"))
-        run = propagate(spark, start, layout, F.col("val"), "min", store)
-    finally:
-        layout.release()
-    return run.state.select("id", F.col("val").alias("min_ancestor"))
+    start = graph.vertices.select("id", F.col("id").alias("val"))
+    out = chains.solve(spark, start, _pairs(graph), chains.carry_unchanged("min"), store)
+    return out.select("id", F.col("val").alias("min_ancestor"))
 
 
 def bfs_hops(graph: Graph, source: Column | object, run_dir: str | None = None) -> DataFrame:
     """Fewest edges on a directed path from ``source`` to each vertex:
     ``(id, hops)``, 0 for the source and null where it is unreachable.
 
-    ``source`` is an id value. The frontier grows one hop per round, so the
-    number of rounds is the source's eccentricity.
+    ``source`` is an id value. After chains are contracted, the frontier
+    grows one hop of the contracted graph per round.
     """
     spark = graph.vertices.sparkSession
     store = _store(spark, "bfs_hops", run_dir)
-    layout = _distinct_pairs(spark, graph, store)
-    try:
-        is_source = F.col("id") == F.lit(source)
-        start = graph.vertices.select(
-            "id", F.when(is_source, F.lit(0)).alias("val"), F.coalesce(is_source, F.lit(False)).alias("active")
-        )
-        run = propagate(spark, start, layout, F.col("val") + F.lit(1), "min", store)
-    finally:
-        layout.release()
-    return run.state.select("id", F.col("val").alias("hops"))
+    is_source = F.col("id") == F.lit(source)
+    start = graph.vertices.select("id", F.when(is_source, F.lit(0)).alias("val"))
+    out = chains.solve(spark, start, _pairs(graph), chains.add_weight(), store, keep=is_source)
+    return out.select("id", F.col("val").alias("hops"))
 
 
 def max_offers(graph: Graph, value: str = "value") -> DataFrame:

@@ -19,6 +19,18 @@ from graphloom import workspace
 _MARK = "_round.json"
 
 
+def observed(obs: Observation) -> dict:
+    """Figures gathered by an ``Observation`` after its action ran.
+
+    When the observed rows are empty, Spark may prune the observation from
+    the plan; the figures are then missing, which callers read as zero rows.
+    """
+    try:
+        return dict(obs.get)
+    except Exception:
+        return {}
+
+
 class RoundStore:
     """Durable store for the rounds of one run of an iterative job."""
 
@@ -67,7 +79,7 @@ class RoundStore:
             obs = Observation(f"{name}_{k}")
             df = df.observe(obs, *[c.alias(n) for n, c in metrics.items()])
             df.write.mode("overwrite").parquet(path)
-            figures.update({n: v for n, v in obs.get.items()})
+            figures.update(observed(obs))
         else:
             df.write.mode("overwrite").parquet(path)
         workspace.write_text(self.spark, f"{path}/{_MARK}", json.dumps(figures, default=str))

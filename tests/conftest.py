@@ -44,8 +44,8 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
@@ -54,19 +54,29 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    # Doubles sort by a coarse rounding so near-equal values line up.
+    return tuple((x is None, repr(round(x, 6)) if isinstance(x, float) else repr(x)) for x in row)
 
 
 def normalized(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(df, data_dir: str, sql: str):
-    """The DataFrame and the SQL give the same multiset of rows and columns."""
+    """The DataFrame and the SQL give the same multiset of rows and columns;
+    doubles agree to a relative 1e-9."""
     cols, expected = duck_rows(data_dir, sql)
     assert df.columns == cols, (df.columns, cols)
     got = normalized(tuple(r) for r in df.collect())
     want = normalized(expected)
     assert len(got) == len(want), (len(got), len(want))
-    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    diffs = [(g, w) for g, w in zip(got, want) if not same_value(g, w)]
     assert not diffs, diffs[:5]
