@@ -174,4 +174,7 @@ def pregel(
     converged = int(figures.get("n_active") or 0) == 0
     if fail_at_limit and not converged:
         raise RoundLimitError(f"messages are still sent after {k} supersteps")
-    return PregelRun(spark, store, k, converged, state_cols, trace)
+    # A last round that received nothing repeats the one before it: the run
+    # ended at the superstep before it, which sent no messages.
+    last = k - 1 if converged and k > 0 else k
+    return PregelRun(spark, store, last, converged, state_cols, trace)

@@ -122,8 +122,17 @@ def test_stopped_run_resumes_from_last_round(spark, tmp_path):
     run_dir = str(tmp_path / "run")
     start = g.vertices.select("id", F.col("value").alias("val"), F.lit(True).alias("active"))
 
+    class RecordingStore(RoundStore):
+        def __init__(self, *args):
+            super().__init__(*args)
+            self.rounds_written = []
+
+        def write(self, df, k, *args, **kwargs):
+            self.rounds_written.append(k)
+            return super().write(df, k, *args, **kwargs)
+
     def run(max_rounds):
-        store = RoundStore(spark, run_dir)
+        store = RecordingStore(spark, run_dir)
         layout, _ = build_layout(spark, g.edges, store, aggregates={"n": F.count(F.lit(1))})
         try:
             return store, propagate(spark, start, layout, F.col("val"), "max", store, max_rounds=max_rounds)
@@ -133,7 +142,7 @@ def test_stopped_run_resumes_from_last_round(spark, tmp_path):
     _, first = run(2)
     assert first.rounds == 2 and not first.converged
     store, second = run(None)
-    assert store._written["state"][0] == 3
+    assert store.rounds_written[0] == 3
     assert second.converged
     assert {r["val"] for r in second.state.collect()} == {10}
 
