@@ -67,32 +67,42 @@ class PregelRun:
     def vertices(self) -> DataFrame:
         """The final vertex table: ``id``, the vertex columns and the state."""
         df = self.store.read(self.supersteps)
-        return df.drop("active", "_msg", "_before")
+        if self.traced:
+            df = df.where(F.col("_kind") == "state")
+        return df.drop("active", "_msg", "_before", "_kind", "_m_superstep", "_m_src", "_m_dst", "_m_msg")
+
+    def _all_rounds(self) -> DataFrame:
+        # One scan over every round; the round=<n> folders become a column.
+        return self.spark.read.option("mergeSchema", "true").parquet(f"{self.store.run_dir}/state").where(
+            F.col("round") <= F.lit(self.supersteps + 1)
+        )
 
     def trace_states(self) -> DataFrame:
         """One row per superstep ``s >= 1`` and vertex updated in it:
         ``superstep, id, before (struct of the old state), msg, after (struct)``."""
         self._need_trace()
-        parts = []
-        for s in range(1, self.supersteps + 1):
-            st = self.store.read(s).where("active")
-            parts.append(
-                st.select(
-                    F.lit(s).alias("superstep"),
-                    "id",
-                    F.col("_before").alias("before"),
-                    F.col("_msg").alias("msg"),
-                    F.struct(*self.state_columns).alias("after"),
-                )
-            )
-        return _union(self.spark, parts)
+        rows = self._all_rounds().where(
+            (F.col("_kind") == "state") & F.col("active") & (F.col("round") >= 1) & (F.col("round") <= self.supersteps)
+        )
+        return rows.select(
+            F.col("round").cast("int").alias("superstep"),
+            "id",
+            F.col("_before").alias("before"),
+            F.col("_msg").alias("msg"),
+            F.struct(*self.state_columns).alias("after"),
+        )
 
     def trace_messages(self) -> DataFrame:
         """One row per message sent: ``superstep, src, dst, msg``; an edge row
         sends on its own, so repeated edges give repeated rows."""
         self._need_trace()
-        parts = [self.store.read(s, "messages") for s in range(0, self.supersteps)]
-        return _union(self.spark, parts)
+        rows = self._all_rounds().where(F.col("_kind") == "message")
+        return rows.select(
+            F.col("_m_superstep").alias("superstep"),
+            F.col("_m_src").alias("src"),
+            F.col("_m_dst").alias("dst"),
+            F.col("_m_msg").alias("msg"),
+        )
 
     def _need_trace(self):
         if not self.traced:
@@ -137,6 +147,8 @@ def pregel(
     try:
         if latest is None:
             start = graph.vertices.select(*vcols, *[c.alias(n) for n, c in initial.items()]).withColumn("active", F.lit(True))
+            if trace:
+                start = start.withColumn("_kind", F.lit("state"))
             state, figures = store.write(start, 0, {"n_active": F.count(F.lit(1))})
             k = 0
         else:
@@ -144,6 +156,10 @@ def pregel(
             state = store.read(k)
         row_cols = vcols + state_cols
         while int(figures.get("n_active") or 0) > 0 and (max_iter is None or k < max_iter):
+            if trace:
+                state = state.where(F.col("_kind") == "state").drop(
+                    "_kind", "_m_superstep", "_m_src", "_m_dst", "_m_msg"
+                )
             src = state.where("active").select("id", F.struct(*row_cols).alias("_srow"))
             dst = state.select(F.col("id").alias("_dst_id"), F.struct(*row_cols).alias("dst"))
             sent = layout.send(layout.senders(src)).select(
@@ -153,9 +169,6 @@ def pregel(
             msgs = trip.select(
                 F.lit(k).alias("superstep"), F.col("edge.src").alias("src"), F.col("edge.dst").alias("dst"), send.alias("msg")
             ).where(F.col("msg").isNotNull())
-            if trace:
-                store.write(msgs, k, name="messages")
-                msgs = store.read(k, "messages")
             merged = msgs.groupBy(F.col("dst").alias("_mid")).agg(merge(F.col("msg")).alias("msg"))
             joined = state.drop("active", "_msg", "_before").join(merged, F.col("id") == F.col("_mid"), "left").withColumn(
                 _STEP, F.lit(k + 1)
@@ -165,9 +178,21 @@ def pregel(
                 F.when(got, update[c]).otherwise(F.col(c)).alias(c) if c in update else F.col(c) for c in state_cols
             ]
             out = [*vcols, *new_cols, got.alias("active")]
+            nxt = joined.select(*out)
             if trace:
+                # The round's table holds the new states and the messages
+                # that produced them, so tracing costs no extra write.
                 out += [F.col("msg").alias("_msg"), F.when(got, F.struct(*[F.col(c) for c in state_cols])).alias("_before")]
-            state, figures = store.write(joined.select(*out), k + 1, {"n_active": F.sum(F.col("active").cast("long"))})
+                sent_rows = msgs.select(
+                    F.lit("message").alias("_kind"),
+                    F.col("superstep").cast("int").alias("_m_superstep"),
+                    F.col("src").alias("_m_src"),
+                    F.col("dst").alias("_m_dst"),
+                    F.col("msg").alias("_m_msg"),
+                )
+                nxt = joined.select(F.lit("state").alias("_kind"), *out).unionByName(sent_rows, allowMissingColumns=True)
+            n_active = F.sum((F.coalesce(F.col("active"), F.lit(False))).cast("long"))
+            state, figures = store.write(nxt, k + 1, {"n_active": n_active})
             k += 1
     finally:
         layout.release()
