@@ -47,8 +47,14 @@ class EdgeLayout:
         )
 
     def send(self, senders: DataFrame) -> DataFrame:
-        """Join sender rows (``id``, ``salt``, ...) to their out-edges."""
+        """Join sender rows (``id``, ``salt``, ...) to their out-edges.
+
+        The senders are the hash side: at most one row per vertex and salt
+        bucket, spread evenly by ``(id, salt)``. The cached edges stream
+        through without being shuffled or sorted again.
+        """
         e = self.edges
+        senders = senders.hint("shuffle_hash")
         return senders.join(e, (senders["id"] == e["src"]) & (senders["salt"] == e["salt"])).drop(e["salt"])
 
     def release(self) -> None:

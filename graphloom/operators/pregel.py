@@ -203,3 +203,15 @@ def pregel(
     # ended at the superstep before it, which sent no messages.
     last = k - 1 if converged and k > 0 else k
     return PregelRun(spark, store, last, converged, state_cols, trace)
+
+
+def aggregate_messages(graph: Graph, send: Column, merge: Callable[[Column], Column]) -> DataFrame:
+    """One round of message passing: ``(id, msg)`` for every vertex sent a message.
+
+    ``send`` is an expression over the structs ``src``, ``edge`` and ``dst``
+    (a null sends nothing) and ``merge`` an aggregate such as ``F.max``. It is
+    the triplet join followed by a partial aggregation per destination; no
+    state is kept and nothing is written.
+    """
+    messages = graph.triplets().select(F.col("edge.dst").alias("id"), send.alias("msg")).where(F.col("msg").isNotNull())
+    return messages.groupBy("id").agg(merge(F.col("msg")).alias("msg"))

@@ -100,7 +100,7 @@ def propagate(
         better = improves(F.col("msg"), F.col("val"), mode)
         nxt = (
             state.select("id", "val")
-            .join(merged, F.col("id") == F.col("dst"), "left")
+            .join(merged.hint("shuffle_hash"), F.col("id") == F.col("dst"), "left")
             .select("id", F.when(better, F.col("msg")).otherwise(F.col("val")).alias("val"), better.alias("active"))
         )
         state, figures = store.write(nxt, k + 1, {"n_active": F.sum(F.col("active").cast("long"))})

@@ -164,3 +164,17 @@ def test_trace_tables_match_brute_force_over_whole_tables(spark, data_root):
     got_messages = sorted(tuple(r) for r in routes.propagation_trace_messages(spark, data).collect())
     assert got_states == states
     assert got_messages == messages
+
+
+def test_aggregate_messages_one_round(spark):
+    from graphloom.operators.pregel import aggregate_messages
+
+    g = Graph(
+        spark.createDataFrame([(1, 1), (2, 5), (3, 7), (4, 2)], "id long, value int"),
+        spark.createDataFrame([(1, 2), (2, 4), (3, 4), (3, 4), (4, 1)], "src long, dst long"),
+    )
+    offer = F.when(F.col("src.value") > F.col("dst.value"), F.col("src.value"))
+    got = {tuple(r) for r in aggregate_messages(g, offer, F.max).collect()}
+    assert got == {(4, 7), (1, 2)}
+    counts = {tuple(r) for r in aggregate_messages(g, F.lit(1), F.count).collect()}
+    assert counts == {(2, 1), (4, 3), (1, 1)}
