@@ -115,8 +115,8 @@ def contract(
     is_chain = (F.col("outd") == 1) & (F.col("ind") == 1)
     if keep is not None:
         is_chain = is_chain & ~F.coalesce(keep, F.lit(False))
-    chain_path = f"{store.run_dir}/contract/chain_ids"
-    deg.where(is_chain).select("id").write.mode("overwrite").parquet(chain_path)
+    chain_path = f"{store.scratch('contract')}/chain_ids"
+    deg.where(is_chain).select("id").write.mode("errorifexists").parquet(chain_path)
     chain_ids = spark.read.parquet(chain_path)
 
     # Each chain vertex expressed from its one predecessor.

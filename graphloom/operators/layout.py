@@ -92,22 +92,22 @@ def build_layout(
     else:
         compact = src_rows
     n_parts = partitions_for(spark)
-    layout_path = f"{store.run_dir}/layout/edges"
+    layout_path = f"{store.scratch('layout')}/edges"
     compact_obs = Observation("edge_layout")
-    compact.observe(compact_obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(layout_path)
+    compact.observe(compact_obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(layout_path)
     figures = observed(obs)
     rows = int(observed(compact_obs).get("rows") or 0)
     written = spark.read.parquet(layout_path)
 
     # Sources with more edges than one partition's share are salted.
     chunk = max(1, -(-rows // n_parts))
-    hot_path = f"{store.run_dir}/layout/hot"
+    hot_path = f"{store.scratch('layout')}/hot"
     (
         written.groupBy("src")
         .agg(F.count(F.lit(1)).alias("deg"))
         .where(F.col("deg") > chunk)
         .select(F.col("src").alias("id"), F.ceil(F.col("deg") / F.lit(chunk)).cast("int").alias("n_salt"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .parquet(hot_path)
     )
     hot = spark.read.parquet(hot_path)

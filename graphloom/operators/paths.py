@@ -81,8 +81,8 @@ def _weighted_pairs(spark: SparkSession, graph: Graph, weight: str, store: Round
         .select("src", "dst", F.col(weight).cast(wtype).alias("w"))
         .observe(obs, F.sum(F.col("w").isNull().cast("long")).alias("null_weights"))
     )
-    path = f"{store.run_dir}/pairs"
-    edges.groupBy("src", "dst").agg(F.min("w").alias("w")).write.mode("overwrite").parquet(path)
+    path = f"{store.scratch('pairs')}/pairs"
+    edges.groupBy("src", "dst").agg(F.min("w").alias("w")).write.mode("errorifexists").parquet(path)
     nulls = int(observed(obs).get("null_weights") or 0)
     if nulls:
         raise NullWeightError(f"{nulls} edges have a null weight")

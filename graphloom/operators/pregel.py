@@ -73,9 +73,7 @@ class PregelRun:
 
     def _all_rounds(self) -> DataFrame:
         # One scan over every round; the round=<n> folders become a column.
-        return self.spark.read.option("mergeSchema", "true").parquet(f"{self.store.run_dir}/state").where(
-            F.col("round") <= F.lit(self.supersteps + 1)
-        )
+        return self.store.read_all("state", last=self.supersteps + 1)
 
     def trace_states(self) -> DataFrame:
         """One row per superstep ``s >= 1`` and vertex updated in it:
@@ -165,12 +163,14 @@ def pregel(
             sent = layout.send(layout.senders(src)).select(
                 F.col("_srow").alias("src"), F.struct("src", "dst", *ecols).alias("edge"), F.col("dst").alias("_to")
             )
-            trip = sent.join(dst, F.col("_to") == F.col("_dst_id")).withColumn(_STEP, F.lit(k))
+            # The destination states are the hash side: one row per vertex,
+            # spread evenly, while the edge rows (skewed towards hubs) stream.
+            trip = sent.join(dst.hint("shuffle_hash"), F.col("_to") == F.col("_dst_id")).withColumn(_STEP, F.lit(k))
             msgs = trip.select(
                 F.lit(k).alias("superstep"), F.col("edge.src").alias("src"), F.col("edge.dst").alias("dst"), send.alias("msg")
             ).where(F.col("msg").isNotNull())
             merged = msgs.groupBy(F.col("dst").alias("_mid")).agg(merge(F.col("msg")).alias("msg"))
-            joined = state.drop("active", "_msg", "_before").join(merged, F.col("id") == F.col("_mid"), "left").withColumn(
+            joined = state.drop("active", "_msg", "_before").join(merged.hint("shuffle_hash"), F.col("id") == F.col("_mid"), "left").withColumn(
                 _STEP, F.lit(k + 1)
             )
             got = F.col("_mid").isNotNull()

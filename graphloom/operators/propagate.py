@@ -28,12 +28,10 @@ so no round joins the edges to the destination side.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom import workspace
 from graphloom.functions.columns import improves, merge_agg
 from graphloom.operators.layout import EdgeLayout
 from graphloom.rounds import RoundStore
@@ -76,18 +74,16 @@ def propagate(
     """
     if mode not in ("min", "max"):
         raise ValueError("mode is 'min' or 'max'")
-    run_figures = f"{store.run_dir}/start.json"
     latest = store.latest()
     if latest is None:
         metrics = {"n_active": F.sum(F.col("active").cast("long")), "n_vertices": F.count(F.lit(1))}
         metrics.update(start_metrics or {})
         state, figures = store.write(start.select("id", "val", "active"), 0, metrics)
-        workspace.write_text(spark, run_figures, _dumps(figures))
         k = 0
     else:
         k, figures = latest
         state = store.read(k)
-    start_figures = _loads(workspace.read_text(spark, run_figures))
+    start_figures = store.figures(0)
     if check_start is not None:
         check_start(start_figures)
     n_vertices = int(start_figures.get("n_vertices") or 0)
@@ -114,9 +110,3 @@ def propagate(
     return Propagation(state.select("id", "val"), k, active == 0, start_figures)
 
 
-def _dumps(d: dict) -> str:
-    return json.dumps(d, default=str)
-
-
-def _loads(s: str) -> dict:
-    return json.loads(s)

@@ -45,14 +45,23 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None, *inputs: Data
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet and return it read back from storage."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as Parquet and return it read back from storage.
+
+    A complete table already at ``path`` (one with Spark's ``_SUCCESS``
+    marker, from an earlier run of the same job) is read back instead of
+    written again; nothing already there is overwritten.
+    """
+    spark = df.sparkSession
+    if not workspace.exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_lines(df: DataFrame, path: str, col: str = "line") -> None:
-    """Write one report sentence per row as UTF-8 text (rows without one are skipped)."""
-    df.select(col).where(df[col].isNotNull()).write.mode("overwrite").text(path)
+    """Write one report sentence per row as UTF-8 text (rows without one are
+    skipped); complete text already at ``path`` is kept."""
+    if not workspace.exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.select(col).where(df[col].isNotNull()).write.mode("errorifexists").text(path)
 
 
 _SQL_DIR = Path(__file__).resolve().parent / "sql"

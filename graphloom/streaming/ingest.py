@@ -5,10 +5,10 @@ column, or UTF-8 text). Each query keeps its progress in a checkpoint
 folder, so after a stop it restarts from the first micro-batch it had not
 committed.
 
-Sinks use ``foreachBatch`` and write each micro-batch to its own folder
-``batch_id=<n>`` in overwrite mode. A batch replayed after a failure
-therefore replaces its own earlier, partial output instead of adding to it,
-which gives exactly-once results on plain Parquet folders.
+Sinks use ``foreachBatch`` and write each micro-batch to a folder of its own,
+``batch_id=<n>/attempt=<a>``. A batch replayed after a failure holds the same
+rows, so readers take one complete attempt per batch: no row is lost or
+counted twice, and nothing already written is overwritten or removed.
 
 * :func:`ingest_link_lines` appends parsed links to an edge table and lines
   without a tab to a quarantine table.
@@ -24,6 +24,8 @@ which gives exactly-once results on plain Parquet folders.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,10 +34,10 @@ from graphloom.plans.common import library_digest
 from graphloom.sources import lines, tables
 from graphloom import workspace
 
-LINK_SCHEMA = "src string, dst string, batch_id long"
-PAGE_DELTA_SCHEMA = "id string, title string, n_lines long, batch_id long"
-BAD_SCHEMA = "line string, batch_id long"
-COUNT_SCHEMA = "src string, n_links long, batch_id long"
+LINK_SCHEMA = "src string, dst string"
+PAGE_DELTA_SCHEMA = "id string, title string, n_lines long"
+BAD_SCHEMA = "line string"
+COUNT_SCHEMA = "src string, n_links long"
 
 
 def read_line_stream(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,8 +53,29 @@ def read_line_stream(spark: SparkSession, source: str, fmt: str = "parquet", max
     raise ValueError("fmt is 'parquet' or 'text'")
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
+def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+
+
+def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows of one complete attempt per batch, with a ``batch_id`` column.
+
+    The attempt folders are picked from the folder listing (one entry per
+    batch), so the data itself is read once.
+    """
+    paths = []
+    for batch in sorted(workspace.list_children(spark, root)):
+        if not batch.startswith("batch_id="):
+            continue
+        for attempt in sorted(workspace.list_children(spark, f"{root}/{batch}")):
+            path = f"{root}/{batch}/{attempt}"
+            if attempt.startswith("attempt=") and workspace.exists(spark, f"{path}/_SUCCESS"):
+                paths.append(path)
+                break
+    full = f"{schema}, batch_id long, attempt string"
+    if not paths:
+        return spark.createDataFrame([], full).drop("attempt")
+    return spark.read.schema(full).option("basePath", root).parquet(*paths).drop("attempt")
 
 
 def ingest_link_lines(
@@ -64,8 +87,8 @@ def ingest_link_lines(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            lines.bad_lines(batch).write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
-            lines.parse_link_lines(batch).write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
+            _write_batch(lines.bad_lines(batch), quarantine_dir, batch_id)
+            _write_batch(lines.parse_link_lines(batch), table_dir, batch_id)
         finally:
             batch.unpersist()
 
@@ -81,13 +104,13 @@ def ingest_page_lines(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            lines.bad_lines(batch).write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
+            _write_batch(lines.bad_lines(batch), quarantine_dir, batch_id)
             delta = (
                 lines.parse_page_lines(batch)
                 .groupBy("id")
                 .agg(F.min("title").alias("title"), F.count(F.lit(1)).alias("n_lines"))
             )
-            delta.write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
+            _write_batch(delta, table_dir, batch_id)
         finally:
             batch.unpersist()
 
@@ -102,41 +125,39 @@ def stream_out_degrees(
     counts = lines.parse_link_lines(lines_stream).groupBy("src").agg(F.count(F.lit(1)).alias("n_links"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
+        _write_batch(batch, table_dir, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_links(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(LINK_SCHEMA).parquet(table_dir).select("src", "dst")
+    return _read_batches(spark, table_dir, LINK_SCHEMA).select("src", "dst")
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    return spark.read.schema(BAD_SCHEMA).parquet(quarantine_dir).select("line")
+    return _read_batches(spark, quarantine_dir, BAD_SCHEMA).select("line")
 
 
 def read_page_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The page table keyed by id: ``(id, title, n_lines)``."""
     return (
-        spark.read.schema(PAGE_DELTA_SCHEMA)
-        .parquet(table_dir)
+        _read_batches(spark, table_dir, PAGE_DELTA_SCHEMA)
         .groupBy("id")
         .agg(F.min("title").alias("title"), F.sum("n_lines").alias("n_lines"))
     )
 
 
 def compact_page_table(spark: SparkSession, table_dir: str, snapshot_dir: str) -> DataFrame:
-    """Fold the page table into one snapshot folder and return it."""
-    read_page_table(spark, table_dir).write.mode("overwrite").parquet(snapshot_dir)
+    """Fold the page table into a new snapshot folder and return it."""
+    read_page_table(spark, table_dir).write.mode("errorifexists").parquet(snapshot_dir)
     return spark.read.parquet(snapshot_dir)
 
 
 def read_out_degrees(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest count per source page: ``(src, n_links)``."""
     return (
-        spark.read.schema(COUNT_SCHEMA)
-        .parquet(table_dir)
+        _read_batches(spark, table_dir, COUNT_SCHEMA)
         .groupBy("src")
         .agg(F.max_by("n_links", "batch_id").alias("n_links"))
     )
