@@ -136,7 +136,15 @@ def contract(
     table, figures = store.write(first, 0, counts, name="chains")
     limit = math.ceil(math.log2(int(figures["rows"] or 0) + 2)) + 1
     k = 0
+    previous = None
     while int(figures["open"] or 0) > 0 and k < limit:
+        still_open = int(figures["open"] or 0)
+        # While chains remain, some rows close in every round. Once the
+        # count stops falling only rows on pure cycles are left, and they
+        # are complete as soon as 2^k covers every one of them.
+        if still_open == previous and 2**k >= still_open:
+            break
+        previous = still_open
         up = table.select(
             F.col("id").alias("_uid"), F.col("anc").alias("_uanc"), F.col("xfer").alias("_ux"),
             F.col("base").alias("_ub"), F.col("open").alias("_uopen"),

@@ -131,7 +131,8 @@ def wiki_graph_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
 def _ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     pl, ll = _raw(spark, data_dir)
     g = page_graph(spark, data_dir)
-    return pagerank(g, run_dir=run_dir(spark, "wiki_pagerank", pl, ll))
+    # Live links already join two pages.
+    return pagerank(g, run_dir=run_dir(spark, "wiki_pagerank", pl, ll), drop_dangling=False)
 
 
 def wiki_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
