@@ -39,9 +39,12 @@ class EdgeLayout:
     salts: DataFrame  # (id, salt) for salted sources only; at most 2 * partitions rows
     partitions: int
     edge_rows: int
+    salted_sources: int = 0
 
     def senders(self, state: DataFrame) -> DataFrame:
         """Repeat each hot sender's row once per salt bucket (others get salt 0)."""
+        if not self.salted_sources:
+            return state.withColumn("salt", F.lit(0))
         return state.join(F.broadcast(self.salts), "id", "left").withColumn(
             "salt", F.coalesce(F.col("salt"), F.lit(0))
         )
@@ -102,11 +105,13 @@ def build_layout(
     # Sources with more edges than one partition's share are salted.
     chunk = max(1, -(-rows // n_parts))
     hot_path = f"{store.scratch('layout')}/hot"
+    hot_obs = Observation("hot_sources")
     (
         written.groupBy("src")
         .agg(F.count(F.lit(1)).alias("deg"))
         .where(F.col("deg") > chunk)
         .select(F.col("src").alias("id"), F.ceil(F.col("deg") / F.lit(chunk)).cast("int").alias("n_salt"))
+        .observe(hot_obs, F.count(F.lit(1)).alias("hot"))
         .write.mode("errorifexists")
         .parquet(hot_path)
     )
@@ -130,4 +135,6 @@ def build_layout(
     )
     salted.count()
     figures["edge_rows"] = rows
-    return EdgeLayout(salted, salts, n_parts, rows), figures
+    hot_count = int(observed(hot_obs).get("hot") or 0)
+    figures["salted_sources"] = hot_count
+    return EdgeLayout(salted, salts, n_parts, rows, hot_count), figures

@@ -130,3 +130,30 @@ def test_same_answer_with_one_or_many_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert answers[0] == answers[1]
+
+
+def test_hot_hub_is_salted_and_results_hold(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from graphloom.operators.layout import build_layout
+    from graphloom.rounds import RoundStore
+
+    # A hub with far more edges than one partition's share, linked both ways.
+    ids = list(range(201))
+    edges = [(0, i, 1) for i in range(1, 201)] + [(i, 0, 2) for i in range(1, 201)] + [(5, 6, 1)]
+    vals = {i: i for i in ids}
+    g = build(spark, ids, vals, edges)
+    layout, figures = build_layout(
+        spark, g.edges.select("src", "dst"), RoundStore(spark, str(tmp_path / "layout")), aggregates={"n": F.count(F.lit(1))}
+    )
+    try:
+        assert figures["salted_sources"] >= 1
+        assert layout.edges.select("salt").distinct().count() > 1
+    finally:
+        layout.release()
+    got = {r["id"]: r["pagerank"] for r in pagerank(g).collect()}
+    want = reference_pagerank(ids, edges)
+    assert all(abs(got[i] - want[i]) < 1e-9 for i in ids)
+    tree = {r["id"]: (r["dist"], r["hops"], r["pred"]) for r in paths.shortest_path_tree(g, 3).collect()}
+    assert tree == reference_tree(ids, edges, 3)
+    assert {r["id"]: r["value"] for r in values.propagate_max(g).collect()} == reference_max(ids, vals, edges)
