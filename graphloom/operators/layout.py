@@ -133,7 +133,7 @@ def build_layout(
         .repartition(n_parts, "src", "salt")
         .persist()
     )
-    salted.count()
+    # The first job that reads the layout fills the cache; no extra pass.
     figures["edge_rows"] = rows
     hot_count = int(observed(hot_obs).get("hot") or 0)
     figures["salted_sources"] = hot_count
