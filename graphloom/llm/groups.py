@@ -9,18 +9,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def sorted_groups(df: DataFrame, key: str, work: Callable[[pa.Table], pa.Table | None], schema: str) -> DataFrame:
+def sorted_groups(df: DataFrame, key: str, work: Callable[[pa.Table], pa.Table | None], schema: str, rows: int = 1) -> DataFrame:
     """Apply ``work`` to the rows of each ``key`` (a long) and return its rows together.
 
     Rows are dealt out and sorted by the key, and each task then cuts its stream
     where the key changes. This costs far less per group than a grouped-map
     call, which counts when most groups have two rows. A group must fit in
-    memory.
+    memory. With ``rows``, ``work`` gets several whole groups at once, as many as
+    make that number of rows.
     """
 
     def run(batches):
         held: list[pa.RecordBatch] = []
-        last = None
+        last, n = None, 0
 
         def finish():
             group = pa.Table.from_batches(held)
@@ -34,10 +35,11 @@ def sorted_groups(df: DataFrame, key: str, work: Callable[[pa.Table], pa.Table |
             keys = batch.column(batch.schema.get_field_index(key)).to_numpy()
             cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
             for low, high in zip(cuts[:-1], cuts[1:]):
-                if held and keys[low] != last:
+                if held and keys[low] != last and n >= rows:
                     yield from finish()
+                    n = 0
                 held.append(batch.slice(low, high - low))
-                last = keys[low]
+                last, n = keys[low], n + high - low
         if held:
             yield from finish()
 

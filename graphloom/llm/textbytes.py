@@ -97,11 +97,11 @@ class Chunk:
         return mix((self._sums[ends] - self._sums[starts]) * down[starts])
 
 
-def chunks(column: pa.Array | pa.ChunkedArray, lower: bool = False, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """The texts of a string column in order, nulls as empty texts."""
+def chunks(column: pa.Array | pa.ChunkedArray, lower: bool = False, size: int = CHUNK_BYTES, text: bool = True) -> Iterator[Chunk]:
+    """The texts of a string column in order, nulls as empty texts; without ``text``, of a binary one."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_string() if text else pa.large_binary()), "" if text else b"")
     if lower:
         column = pc.utf8_lower(column)
     _, offsets, data = column.buffers()
