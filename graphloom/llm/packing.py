@@ -178,7 +178,8 @@ def pack(
     ``capacity`` tokens, without gaps from offset 0 on. An empty table gives no
     rows; repeated rows are packed each for itself.
     """
-    pieces = saved(token_pieces(docs, tokenizer, capacity, id_col, text_col, keep_ids), "pieces")
+    pieces = token_pieces(docs, tokenizer, capacity, id_col, text_col, keep_ids)
+    pieces = saved(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     # At most ``capacity`` rows, whatever the corpus.
     counts = {row["length"]: row["n"] for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     starts, steps, firsts, offsets = [], [], [], []
@@ -197,9 +198,8 @@ def pack(
     starts, steps, firsts, offsets = (np.array(x, dtype=np.int64)[order] for x in (starts, steps, firsts, offsets))
 
     parts = max(1, math.ceil(sum(counts.values()) / PART))
-    numbered = pieces.select("id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids, F.lit(1).alias("one"))
-    numbered = numbered.withColumn("part", F.pmod(F.xxhash64("id", "piece"), F.lit(parts)).cast("int"))
-    numbered = running_total(numbered, "length", "part", ["id", "piece"], "one", "number").drop("one", "part")
+    numbered = pieces.drop("ids").select("*", F.lit(1).alias("one"), F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int").alias("part"))
+    numbered = running_total(numbered, "length", "part", ["row"], "one", "number").drop("one", "part")
 
     @F.arrow_udf("struct<sequence_id: long, offset: long>")
     def place(length: pa.Array, number: pa.Array) -> pa.Array:
@@ -210,9 +210,11 @@ def pack(
         return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], names=["sequence_id", "offset"])
 
     placed = numbered.withColumn("place", place("length", "number"))
-    return placed.select(
-        "id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids, "place.sequence_id", "place.offset"
-    )
+    placed = placed.select("row", "id", "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset")
+    if keep_ids:
+        # The ids stay behind while pieces are numbered and travel once.
+        placed = placed.join(pieces.select("row", "ids"), "row")
+    return placed.drop("row")
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:

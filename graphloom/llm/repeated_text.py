@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from graphloom.llm import textbytes
 from graphloom.llm.groups import sorted_groups
+from graphloom.llm.membership import likely_in
 from graphloom.llm.store import saved
 
 #: Bytes of an anchor.
@@ -121,8 +122,10 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
     runs = outlines.join(whole.select("id"), "id", "left_semi").select("id", F.explode(F.arrays_zip("keys", "firsts", "counts")).alias("run"))
     runs = runs.select("id", "run.keys", "run.firsts", "run.counts")
     shared = saved(runs.groupBy("keys").agg(F.count("*").alias("n")).where("n > 1"), "shared")
-    wanted = runs.join(shared, "keys").groupBy("id").agg(F.collect_list(F.struct("keys", "firsts", "counts", (F.col("n") > LARGE).alias("large"))).alias("runs"))
-    partial = saved(texts.join(wanted, "id"), "partial")
+    large = (F.col("n") > LARGE).alias("large")
+    wanted = runs.join(shared, "keys").groupBy("id").agg(F.collect_list(F.struct("keys", "firsts", "counts", large)).alias("runs"))
+    wanted = saved(wanted, "wanted")
+    partial = saved(texts.where(likely_in(wanted, "id")(F.col("id"))).join(wanted, "id"), "partial")
 
     def cut_contexts(batches):
         for batch in batches:

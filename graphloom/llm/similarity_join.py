@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from graphloom.llm import textbytes
 from graphloom.llm.components import connected_components
 from graphloom.llm.groups import sorted_groups
+from graphloom.llm.membership import likely_in
 from graphloom.llm.store import saved
 
 #: Sets of a large bucket that are one block of its comparison.
@@ -152,8 +153,8 @@ def near_duplicates(
             lists = pa.array([_signed(s) for s in found], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], names=["set", "copies", "shingles"]).filter(same)
 
-    wanted = sets.join(own.select("set"), "set", "left_semi").select("set", "copies", "id")
-    contents = wanted.join(texts, "id").select("set", "copies", "text")
+    wanted = saved(sets.join(own.select("set"), "set", "left_semi").select("set", "copies", "id"), "wanted")
+    contents = wanted.join(texts.where(likely_in(wanted, "id")(F.col("id"))), "id").select("set", "copies", "text")
     contents = contents.mapInArrow(read_sets, "set binary, copies long, shingles array<long>").dropDuplicates(["set"])
     compared = saved(
         sorted_groups(places.join(contents, "set"), "task", lambda rows: _compare(rows, threshold), "set binary, other binary, links long"),
@@ -275,5 +276,6 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without those that near-duplicate one of a smaller id in their class."""
-    dropped = near_duplicates(docs).where("id != class_id").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = saved(near_duplicates(docs).where("id != class_id").select(F.col("id").alias("doc_id")), "dropped")
+    maybe = F.coalesce(likely_in(dropped, "doc_id")(docs["doc_id"]), F.lit(False))
+    return docs.where(~maybe).union(docs.where(maybe).join(dropped, "doc_id", "left_anti").select(*docs.columns))
