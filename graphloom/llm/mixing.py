@@ -32,7 +32,7 @@ from graphloom.llm.store import saved
 #: Words of a block.
 BLOCK = 128
 #: Rows that one part of a running total has on average.
-PART = 50_000
+PART = 5_000
 #: The golden-ratio sequence is taken modulo 2**31, so products fit in a long.
 _PERIOD = 1 << 31
 _STEP = 1327217885

@@ -31,11 +31,20 @@ from graphloom.llm.running import running_total
 from graphloom.llm.store import saved
 
 #: Pieces that one part of the numbering has on average.
-PART = 50_000
+PART = 5_000
+
+
+#: Capital ASCII letters in lower case, which changes no id of a lower-casing tokenizer.
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_LETTER = np.isin(np.arange(256), [*range(48, 58), *range(97, 123)])
+#: Signs that end words; those of special tokens like <|end|> stay with the word.
+_SIGN = np.isin(np.arange(256), [c for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in "<|>"])
 
 
 class WordTokenizer:
-    """Token ids of whole texts, for tokenizers that never join text across white space."""
+    """Token ids of whole texts, for lower-casing tokenizers that never join
+    text across white space, nor letters and digits with other signs."""
 
     #: Words that are kept; beyond, the memory starts anew.
     MOST = 1_000_000
@@ -62,9 +71,26 @@ class WordTokenizer:
         order = np.searchsorted(self.hashes, hashes)
         self.hashes, self.words = np.insert(self.hashes, order, hashes), np.insert(self.words, order, words)
 
+    @staticmethod
+    def _split(chunk: textbytes.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Words as white space parts them, the signs at their ends apart.
+
+        Most words then meet the same word again, whatever follows it.
+        """
+        starts, ends, _ = chunk.words(textbytes.NOT_SPACE)
+        sign = _SIGN[chunk.data]
+        cut = np.flatnonzero(_LETTER[chunk.data[:-1]] & sign[1:]) + 1
+        other = np.append(np.flatnonzero(~sign), len(sign))
+        word = np.searchsorted(starts, cut, side="right") - 1
+        # Only where nothing but signs follows, within the same word.
+        cut = cut[(cut < ends[word]) & (other[np.searchsorted(other, cut)] >= ends[word])] if len(cut) else cut
+        starts, ends = np.sort(np.concatenate([starts, cut])), np.sort(np.concatenate([ends, cut]))
+        return starts, ends, np.searchsorted(starts, chunk.bounds)
+
     def encode(self, chunk: textbytes.Chunk) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of the chunk, each followed by id 0, and where each text's begin."""
-        starts, ends, firsts = chunk.words(textbytes.NOT_SPACE)
+        chunk = textbytes.Chunk(chunk.first_row, _LOWER[chunk.data], chunk.bounds)
+        starts, ends, firsts = self._split(chunk)
         hashes, first, inverse = np.unique(chunk.hashes(starts, ends), return_index=True, return_inverse=True)
         if len(self.words) + len(hashes) > self.MOST:
             self._forget()
