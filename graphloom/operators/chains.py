@@ -149,7 +149,8 @@ def contract(
             F.col("id").alias("_uid"), F.col("anc").alias("_uanc"), F.col("xfer").alias("_ux"),
             F.col("base").alias("_ub"), F.col("open").alias("_uopen"),
         )
-        j = table.join(up, F.col("open") & (F.col("anc") == F.col("_uid")), "left")
+        # Closed rows are done and stay out of the join.
+        j = table.where("open").join(up, F.col("anc") == F.col("_uid"), "left")
         hop = F.col("_uid").isNotNull()
         nxt = j.select(
             "id",
@@ -158,7 +159,7 @@ def contract(
             F.when(hop, rule.best(F.col("base"), rule.apply(F.col("_ub"), F.col("xfer")))).otherwise(F.col("base")).alias("base"),
             F.when(hop, F.col("_uopen")).otherwise(F.col("open")).alias("open"),
         )
-        table, figures = store.write(nxt, k + 1, counts, name="chains")
+        table, figures = store.write(nxt.unionByName(table.where(~F.col("open"))), k + 1, counts, name="chains")
         k += 1
 
     # Edges that leave a chain become one edge from the chain's head.
@@ -210,8 +211,8 @@ def solve(
     """Fixpoint ``(id, val)`` of every vertex: contract chains, run the
     frontier loop on what is left, then fill the chains back in.
 
-    ``start`` is ``(id, val)`` (a null value has nothing to send); ``edges``
-    is ``(src, dst, a)`` with one row per pair. ``loop_options`` go to
+    ``start`` is ``(id, val)`` (a null value has nothing to send), and ids
+    that only edges have are added with a null value; ``edges`` is ``(src, dst, a)`` with one row per pair. ``loop_options`` go to
     :func:`graphloom.operators.propagate.propagate`.
     """
     from graphloom.operators.layout import build_layout
@@ -219,6 +220,13 @@ def solve(
 
     if store.latest("result") is not None:
         return store.read(0, "result")
+    # The edges are read many times, and ids that only they have start without a value.
+    path = store.scratch("solve")
+    edges.write.mode("errorifexists").parquet(f"{path}/edges")
+    edges = spark.read.parquet(f"{path}/edges")
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    start.unionByName(ends.join(start, "id", "left_anti"), allowMissingColumns=True).write.mode("errorifexists").parquet(f"{path}/start")
+    start = spark.read.schema(start.schema).parquet(f"{path}/start")
     c = contract(spark, start, edges, rule, store, keep)
     layout, _ = build_layout(spark, c.edges, store)
     try:

@@ -43,11 +43,12 @@ class EdgeLayout:
 
     def senders(self, state: DataFrame) -> DataFrame:
         """Repeat each hot sender's row once per salt bucket (others get salt 0)."""
+        # A literal 0 would be folded out of the join keys, and the edges, which
+        # are partitioned by both, would be shuffled again in every round.
+        zero = F.pmod(F.hash("id"), F.lit(1))
         if not self.salted_sources:
-            return state.withColumn("salt", F.lit(0))
-        return state.join(F.broadcast(self.salts), "id", "left").withColumn(
-            "salt", F.coalesce(F.col("salt"), F.lit(0))
-        )
+            return state.withColumn("salt", zero)
+        return state.join(F.broadcast(self.salts), "id", "left").withColumn("salt", F.coalesce(F.col("salt"), zero))
 
     def send(self, senders: DataFrame) -> DataFrame:
         """Join sender rows (``id``, ``salt``, ...) to their out-edges.

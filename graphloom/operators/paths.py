@@ -226,13 +226,14 @@ def reconstruct_paths(
         parent = state.select(
             F.col("id").alias("_pid"), F.col("anc").alias("_panc"), F.col("path").alias("_ppath"), F.col("path_labels").alias("_plabels")
         )
-        nxt = state.join(parent, F.col("anc") == F.col("_pid"), "left").select(
+        # Finished paths would all meet under one null key; they stay out of the join.
+        longer = state.where(F.col("anc").isNotNull()).join(parent, F.col("anc") == F.col("_pid"), "left").select(
             "id",
-            F.when(F.col("anc").isNull(), F.lit(None)).otherwise(F.col("_panc")).cast(state.schema["anc"].dataType).alias("anc"),
-            F.when(F.col("anc").isNull(), F.col("path")).otherwise(F.concat("_ppath", "path")).alias("path"),
-            F.when(F.col("anc").isNull(), F.col("path_labels")).otherwise(F.concat("_plabels", "path_labels")).alias("path_labels"),
+            F.col("_panc").alias("anc"),
+            F.concat("_ppath", "path").alias("path"),
+            F.concat("_plabels", "path_labels").alias("path_labels"),
         )
-        state, figures = store.write(nxt, k + 1, open_rows)
+        state, figures = store.write(longer.union(state.where(F.col("anc").isNull())), k + 1, open_rows)
         k += 1
     return tree.select("id").join(state.select("id", "path", "path_labels"), "id", "left")
 

@@ -107,13 +107,6 @@ class PregelRun:
             raise ValueError("run pregel with trace=True to keep the rounds")
 
 
-def _union(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def pregel(
     graph: Graph,
     initial: dict[str, Column],

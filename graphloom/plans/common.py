@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,32 +37,48 @@ def run_dir(spark: SparkSession, job: str, *inputs: DataFrame, **params) -> str:
     return workspace.job_dir(spark, job, workspace.input_fingerprint(spark, *inputs, params=params))
 
 
-def output_dir(spark: SparkSession, job: str, out_dir: str | None, *inputs: DataFrame, **params) -> str:
-    """Where a job writes its tables: ``out_dir`` if given, else a folder
-    keyed like :func:`run_dir` under the shared checkpoint folder."""
-    if out_dir:
-        return out_dir.rstrip("/")
-    return run_dir(spark, job, *inputs, **params) + "/output"
+class Output:
+    """The results of one job over one state of its inputs.
 
-
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet and return it read back from storage.
-
-    A complete table already at ``path`` (one with Spark's ``_SUCCESS``
-    marker, from an earlier run of the same job) is read back instead of
-    written again; nothing already there is overwritten.
+    Each result is written to ``<folder>/<name>/<time>-<key>``, where ``key``
+    stands for the input files and the parameters. The newest complete folder is
+    the current result. It is read back if its key is still right; else the
+    result is written anew. Nothing that is already there is touched, so a
+    write that was cut short never stands in the way of the next one.
     """
-    spark = df.sparkSession
-    if not workspace.exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
 
-def write_lines(df: DataFrame, path: str, col: str = "line") -> None:
-    """Write one report sentence per row as UTF-8 text (rows without one are
-    skipped); complete text already at ``path`` is kept."""
-    if not workspace.exists(df.sparkSession, f"{path}/_SUCCESS"):
-        df.select(col).where(df[col].isNotNull()).write.mode("errorifexists").text(path)
+    def __init__(self, spark: SparkSession, folder: str, key: str):
+        self.spark, self.folder, self.key = spark, folder, key
+
+    def _current(self, name: str) -> str | None:
+        base = f"{self.folder}/{name}"
+        for child in sorted(workspace.list_children(self.spark, base), reverse=True):
+            if workspace.exists(self.spark, f"{base}/{child}/_SUCCESS"):
+                return f"{base}/{child}" if child.endswith(f"-{self.key}") else None
+        return None
+
+    def _new(self, name: str) -> str:
+        return f"{self.folder}/{name}/{time.time_ns():020d}-{self.key}"
+
+    def table(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as Parquet and return it read back from storage."""
+        path = self._current(name)
+        if path is None:
+            path = self._new(name)
+            df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def lines(self, df: DataFrame, name: str, col: str = "line") -> None:
+        """Write one sentence per row as UTF-8 text; rows without one are skipped."""
+        if self._current(name) is None:
+            df.select(col).where(df[col].isNotNull()).write.mode("errorifexists").text(self._new(name))
+
+
+def output_dir(spark: SparkSession, job: str, out_dir: str | None, *inputs: DataFrame, **params) -> Output:
+    """Where a job writes its results: under ``out_dir`` if given, else under
+    the shared checkpoint folder."""
+    run = run_dir(spark, job, *inputs, **params)
+    return Output(spark, (out_dir or f"{run}/output").rstrip("/"), run.rsplit("/", 1)[1])
 
 
 _SQL_DIR = Path(__file__).resolve().parent / "sql"

@@ -21,7 +21,7 @@ from graphloom.graph import Graph, dedup_by_smallest, edge_only_ids
 from graphloom.operators import paths, values
 from graphloom.operators.pagerank import pagerank, top_k
 from graphloom.operators.pregel import pregel, superstep
-from graphloom.plans.common import output_dir, run_dir, write_lines, write_table
+from graphloom.plans.common import output_dir, run_dir
 from graphloom.sources import tables
 
 # The source place of the shortest-path jobs.
@@ -156,8 +156,8 @@ def max_value_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     final = max_propagation(spark, data_dir)
     report = final.agg(F.max("value").alias("max_value")).select("max_value", max_value_line(F.col("max_value")).alias("line"))
     out = output_dir(spark, "max_value_report", out_dir, places, routes)
-    table = write_table(report, f"{out}/table")
-    write_lines(table, f"{out}/lines")
+    table = out.table(report, "table")
+    out.lines(table, "lines")
     return table
 
 
@@ -265,6 +265,17 @@ def sssp_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree.join(_paths(spark, data_dir, tree), "id").select("id", "dist", "path", "path_labels")
 
 
+def sssp_from_place(spark: SparkSession, data_dir: str, source: int = 2) -> DataFrame:
+    """Least cost, hops, predecessor and full path of every place from ``source``."""
+    places, routes = _inputs(spark, data_dir)
+    g = Graph(place_vertices(places, routes).select("id"), routes)
+    tree = paths.shortest_path_tree(g, source, run_dir=run_dir(spark, "sssp", places, routes, source=source))
+    full = paths.reconstruct_paths(
+        tree, _labels(spark, data_dir), run_dir=run_dir(spark, "sssp_paths", places, routes, source=source)
+    )
+    return tree.join(full, "id").select("id", "dist", "hops", "pred", "path", "path_labels")
+
+
 def _source_label(spark: SparkSession, data_dir: str):
     row = _labels(spark, data_dir).where(F.col("id") == F.lit(SOURCE)).first()
     return row["label"] if row else None
@@ -280,8 +291,8 @@ def sssp_cost_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "id", "label", "dist", cost_line(s, F.col("label"), F.col("dist")).alias("line")
     )
     out = output_dir(spark, "sssp_cost_report", out_dir, places, routes, source=SOURCE)
-    table = write_table(report, f"{out}/table")
-    write_lines(table, f"{out}/lines")
+    table = out.table(report, "table")
+    out.lines(table, "lines")
     return table
 
 
@@ -297,8 +308,8 @@ def sssp_path_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .select("id", "label", "dist", "hops", "pred", "path", path_line(s, F.col("label"), F.col("path"), F.col("dist")).alias("line"))
     )
     out = output_dir(spark, "sssp_path_report", out_dir, places, routes, source=SOURCE)
-    table = write_table(report, f"{out}/table")
-    write_lines(table, f"{out}/lines")
+    table = out.table(report, "table")
+    out.lines(table, "lines")
     return table
 
 
@@ -346,4 +357,5 @@ def route_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_pagerank_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most central places by PageRank, with their labels."""
     top = top_k(_route_ranks(spark, data_dir), "pagerank", 10)
-    return top.join(_labels(spark, data_dir), "id", "left").select("id", "label", "pagerank")
+    named = top.join(_labels(spark, data_dir), "id", "left").select("id", "label", "pagerank")
+    return top_k(named, "pagerank", 10)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from graphloom.graph import Graph, dedup_by_smallest, valid_edges
 from graphloom.operators import values
 from graphloom.operators.pagerank import pagerank, top_k
-from graphloom.plans.common import output_dir, run_dir, write_table
+from graphloom.plans.common import output_dir, run_dir
 from graphloom.sources import lines, tables
 
 
@@ -42,7 +42,7 @@ def bad_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
     apart from the parsed tables."""
     pl, ll = _raw(spark, data_dir)
     out = output_dir(spark, "bad_line_quarantine", out_dir, pl, ll)
-    return write_table(lines.quarantine(pl, ll), f"{out}/quarantine")
+    return out.table(lines.quarantine(pl, ll), "quarantine")
 
 
 def page_titles(pages: DataFrame) -> DataFrame:
@@ -145,10 +145,10 @@ def wiki_pagerank_top10(spark: SparkSession, data_dir: str, out_dir: str | None
     and write the ten highest-ranked, ``(id, title, pagerank)``."""
     pl, ll = _raw(spark, data_dir)
     out = output_dir(spark, "wiki_pagerank_top10", out_dir, pl, ll)
-    write_table(lines.quarantine(pl, ll), f"{out}/quarantine")
+    out.table(lines.quarantine(pl, ll), "quarantine")
     titles = wiki_page_titles(spark, data_dir).select("id", "title")
     top = top_k(_ranks(spark, data_dir), "pagerank", 10).join(titles, "id").select("id", "title", "pagerank")
-    return write_table(top, f"{out}/top10")
+    return top_k(out.table(top, "top10"), "pagerank", 10)
 
 
 def wiki_hops_from_page(spark: SparkSession, data_dir: str) -> DataFrame:

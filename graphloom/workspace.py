@@ -119,5 +119,17 @@ def input_fingerprint(spark: SparkSession, *frames: DataFrame, params: dict | No
             fs, p = _fs(spark, f)
             st = fs.getFileStatus(p)
             items.append([f, int(st.getLen()), int(st.getModificationTime())])
+    return key_of(items, params)
+
+
+def key_of(items: list, params: dict | None) -> str:
+    """A short key of file versions and parameters."""
     blob = json.dumps({"inputs": items, "params": params or {}}, sort_keys=True, default=str)
     return hashlib.sha1(blob.encode("utf-8")).hexdigest()[:20]
+
+
+def file_version(spark: SparkSession, path: str) -> list[int] | None:
+    """Length and modification time of a file; None for a folder."""
+    fs, p = _fs(spark, path)
+    st = fs.getFileStatus(p)
+    return None if st.isDirectory() else [int(st.getLen()), int(st.getModificationTime())]
