@@ -163,6 +163,11 @@ def read_out_degrees(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def _files(spark: SparkSession, source: str) -> str:
+    """``source`` as a stream can read it: a folder, or a pattern that only one file fits."""
+    return source if workspace.file_version(spark, source) is None else f"{source[:-1]}[{source[-1]}]"
+
+
 def _stream_dir(spark: SparkSession, job: str, source: str) -> str:
     """Progress folder of a job. A source that is one file may be replaced, and
     then counts as new; a folder keeps its progress while files arrive."""
@@ -182,7 +187,7 @@ def link_lines_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     line has been read."""
     source = tables.table_path(data_dir, "link_lines")
     base = _stream_dir(spark, "link_lines_stream_ingest", source)
-    _run(ingest_link_lines(read_line_stream(spark, source), f"{base}/links", f"{base}/quarantine", f"{base}/checkpoint"))
+    _run(ingest_link_lines(read_line_stream(spark, _files(spark, source)), f"{base}/links", f"{base}/quarantine", f"{base}/checkpoint"))
     return read_links(spark, f"{base}/links")
 
 
@@ -190,7 +195,7 @@ def page_lines_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest ``page_lines`` as a stream with upserts; return the page table."""
     source = tables.table_path(data_dir, "page_lines")
     base = _stream_dir(spark, "page_lines_stream_ingest", source)
-    _run(ingest_page_lines(read_line_stream(spark, source), f"{base}/pages", f"{base}/quarantine", f"{base}/checkpoint"))
+    _run(ingest_page_lines(read_line_stream(spark, _files(spark, source)), f"{base}/pages", f"{base}/quarantine", f"{base}/checkpoint"))
     return read_page_table(spark, f"{base}/pages")
 
 
@@ -198,5 +203,5 @@ def link_out_degree_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running links-per-source count over ``link_lines`` read as a stream."""
     source = tables.table_path(data_dir, "link_lines")
     base = _stream_dir(spark, "link_out_degree_stream", source)
-    _run(stream_out_degrees(read_line_stream(spark, source), f"{base}/counts", f"{base}/checkpoint"))
+    _run(stream_out_degrees(read_line_stream(spark, _files(spark, source)), f"{base}/counts", f"{base}/checkpoint"))
     return read_out_degrees(spark, f"{base}/counts")

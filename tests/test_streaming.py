@@ -69,3 +69,19 @@ def test_running_out_degree(spark, tmp_path):
         q.awaitTermination()
     got = {tuple(r) for r in ingest.read_out_degrees(spark, f"{root}/counts").collect()}
     assert got == {("1", 4), ("2", 1), ("3", 1), (" 4", 1)}
+
+
+def test_only_the_named_table_is_read_and_a_new_one_counts(spark, tmp_path):
+    import shutil
+
+    def put(name, lines):
+        folder = tmp_path / f"made-{name}"
+        spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.parquet(str(folder))
+        shutil.copy(next(folder.glob("part-*.parquet")), tmp_path / name)
+
+    put("link_lines.parquet", ["1\t2"])
+    put("link_lines.parquet.old", ["8\t9"])
+    assert [r["dst"] for r in ingest.link_lines_stream_ingest(spark, str(tmp_path)).collect()] == ["2"]
+    shutil.rmtree(tmp_path / "made-link_lines.parquet")
+    put("link_lines.parquet", ["1\t3", "1\t4", "bad"])
+    assert {r["dst"] for r in ingest.link_lines_stream_ingest(spark, str(tmp_path)).collect()} == {"3", "4"}
