@@ -70,8 +70,9 @@ def mix_sources(
     """Return the mix, and the documents with their sizes.
 
     The mix has one row per stretch of a document in a slot: ``slot, source_no,
-    id, repeat`` (which reading of the source), ``first`` (its first word) and
-    ``words``. The documents have ``id, source_no, size, source_size, target``.
+    row, id, repeat`` (which reading of the source), ``first`` (its first word)
+    and ``words``. The documents have ``row, id, source_no, size, source_size,
+    target``. ``row`` tells documents apart that share an id or have none.
 
     Sources are numbered in code-point order, a null source last, and have the
     ``weights`` in turn. Words are separated by ASCII white space. A document
@@ -85,6 +86,7 @@ def mix_sources(
             F.col(source_col).alias("source"),
             F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
             F.xxhash64(F.col(id_col)).alias("place"),
+            F.monotonically_increasing_id().alias("row"),
         ),
         "sizes",
     )
@@ -99,11 +101,11 @@ def mix_sources(
     n = sum(row["n"] for row in sources)
     parts = max(1, math.ceil(n / PART))
     placed = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("_source"))).select(
-        "id", "source_no", "size", "source_size", "target", "place",
+        "row", "id", "source_no", "size", "source_size", "target", "place",
         F.floor((F.col("place") / F.lit(2.0**64) + 0.5) * parts).cast("int").alias("part"),
     )
     placed = saved(placed, "placed")
-    laid = running_total(placed.where("size > 0"), "source_no", "part", ["place", "id"], "size", "start")
+    laid = running_total(placed.where("size > 0"), "source_no", "part", ["place", "id", "size", "row"], "size", "start")
 
     # The second reading of a source begins where the first one ends, and so on.
     wanted = F.floor("target")
@@ -113,14 +115,14 @@ def mix_sources(
     read = read.withColumn("end", F.least(F.col("start") + F.col("size"), wanted)).where("end > start")
     block = F.explode(F.sequence(F.floor(F.col("start") / BLOCK), F.floor((F.col("end") - 1) / BLOCK)))
     pieces = read.withColumn("block", block).select(
-        "id", "source_no", "repeat", "block",
+        "row", "id", "source_no", "repeat", "block",
         F.greatest(F.col("block") * BLOCK - F.col("start"), F.lit(0)).alias("first"),
         (F.least(F.col("end"), (F.col("block") + 1) * BLOCK) - F.greatest(F.col("start"), F.col("block") * BLOCK)).alias("words"),
     )
     blocks = [math.ceil(target / BLOCK) for target in targets]
     mix = pieces.join(schedule(spark, blocks), ["source_no", "block"], "left")
     late = F.lit(sum(blocks)) + F.col("block") * len(blocks) + F.col("source_no")
-    return mix.withColumn("slot", F.coalesce("slot", late)).select("slot", "source_no", "id", "repeat", "first", "words"), placed.drop("place", "part")
+    return mix.withColumn("slot", F.coalesce("slot", late)).select("slot", "source_no", "row", "id", "repeat", "first", "words"), placed.drop("place", "part")
 
 
 def schedule(spark: SparkSession, blocks: list[int]) -> DataFrame:
@@ -155,8 +157,8 @@ def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
     (of its source) and ``taken``.
     """
     mix, docs = mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"), WEIGHTS)
-    taken = mix.groupBy("id").agg(F.sum("words").alias("taken"))
-    return docs.join(taken, "id", "left").select(
+    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
+    return docs.join(taken, "row", "left").select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
 
@@ -166,10 +168,14 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
     A document of which a reading takes half or more is in the result once for
     that reading. One without words takes no room in the mix and stays once.
+    Documents that share an id, or have none, are counted as one and stay or
+    leave together.
     """
     mix, sizes = mix_sources(docs, WEIGHTS)
-    read = mix.groupBy("id", "repeat").agg(F.sum("words").alias("words")).join(sizes.select("id", "size"), "id")
-    times = read.where(F.col("words") * 2 >= F.col("size")).groupBy("id").agg(F.count("*").cast("int").alias("times"))
-    times = times.union(sizes.where("size = 0").select("id", F.lit(1))).select(F.col("id").alias("_id"), F.col("times").alias("_times"))
-    met = docs.join(times, docs["doc_id"] == times["_id"])
+    sizes = sizes.groupBy(F.col("id").alias("_id")).agg(F.sum("size").alias("_size"))
+    read = mix.groupBy("id", "repeat").agg(F.sum("words").alias("words"))
+    read = read.join(sizes, read["id"].eqNullSafe(sizes["_id"])).where(F.col("words") * 2 >= F.col("_size"))
+    times = read.groupBy("_id").agg(F.count("*").cast("int").alias("_times"))
+    times = times.union(sizes.where("_size = 0").select("_id", F.lit(1)))
+    met = docs.join(times, docs["doc_id"].eqNullSafe(times["_id"]))
     return met.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[met[c] for c in docs.columns])

@@ -76,13 +76,14 @@ def _pattern(span: Column) -> Column:
 def personal_spans(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passes: int = 3, trust: float = 0.6, least: int = 3
 ) -> DataFrame:
-    """Return ``id, base, spans`` for every row of ``docs``.
+    """Return ``id, text_key, base, spans`` for every row of ``docs``.
 
     Both are arrays of ``kind, start, end``: ``base`` the spans found by form, and
     ``spans`` those and the ones found by context, of kind ``id``, that overlap
-    none of them. A pattern counts from a worth of ``trust`` on, if it surrounds
-    ``least`` different identifiers. Null and empty texts have no spans; repeated
-    rows have the same ones.
+    none of them. ``text_key`` is a hash of the text, which tells rows of one id
+    apart. A pattern counts from a worth of ``trust`` on, if it surrounds ``least``
+    different identifiers. Null and empty texts have no spans; repeated rows have
+    the same ones.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     scanned = rows.select(
@@ -133,7 +134,7 @@ def personal_spans(
     short = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     met = scanned.join(more, scanned["id"].eqNullSafe(more["_id"]) & scanned["text_key"].eqNullSafe(more["_key"]), "left")
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
-    return met.select("id", short.alias("base"), F.concat(short, F.coalesce("more", none)).alias("spans"))
+    return met.select("id", "text_key", short.alias("base"), F.concat(short, F.coalesce("more", none)).alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -167,10 +168,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redacted_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with personal data in their texts replaced by its kind."""
+    """All documents, with personal data in their texts replaced by its kind.
+
+    Rows that share an id, or have none, are each masked by their own text.
+    """
     found = personal_spans(docs).where(F.size("spans") > 0)
-    found = found.groupBy(F.col("id").alias("_id")).agg(F.first("spans").alias("_spans"))
-    met = docs.join(found, docs["doc_id"] == found["_id"], "left")
+    found = found.groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(F.first("spans").alias("_spans"))
+    met = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_key"]), "left")
     text = F.when(F.col("_spans").isNull(), docs["text"]).otherwise(redact(docs["text"], F.col("_spans")))
     length = F.length(text).cast("long")
     changed = {"text": text, "n_chars": F.when(F.col("_spans").isNull(), docs["n_chars"]).otherwise(length) if "n_chars" in docs.columns else None}

@@ -134,6 +134,21 @@ def test_personal_data(spark, empty):
     assert personal_data.personal_spans(empty).count() == 0
 
 
+def test_rows_without_an_id_of_their_own(spark):
+    """Null and shared ids: each text is masked by its own spans and stays in the mix."""
+    rows = [(None, "mail a@b.cd"), (None, "to c.c@d.ef now"), (7, "x"), (7, "ip 1.2.3.4"), (7, "ip 1.2.3.4"), (8, None)]
+    docs = spark.createDataFrame([(*row, "s") for row in rows], "doc_id long, text string, source string")
+    masked = personal_data.redacted_documents(spark, docs, "").select("doc_id", "text").collect()
+    want = [(None, "mail [email]"), (None, "to [email] now"), (7, "x"), (7, "ip [ip]"), (7, "ip [ip]"), (8, None)]
+    assert sorted(map(repr, map(tuple, masked))) == sorted(map(repr, want))
+    mix, sizes = mixing.mix_sources(docs, [1.0])
+    taken = {r["row"]: r["words"] for r in mix.groupBy("row").agg(F.sum("words").alias("words")).collect()}
+    assert sum(taken.values()) == 15 and sizes.count() == 6
+    assert all(taken.get(r["row"], 0) <= 2 * r["size"] for r in sizes.collect())
+    kept = collections.Counter(tuple(r) for r in mixing.mixed_documents(spark, docs, "").select("doc_id", "text").collect())
+    assert set(kept) == set(rows) and all(n <= 2 * rows.count(row) for row, n in kept.items())
+
+
 def test_mixing(docs, empty):
     mix, sizes = mixing.mix_sources(docs, [5.0, 2.0, 1.0])
     taken = collections.Counter()
