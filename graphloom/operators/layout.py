@@ -99,9 +99,9 @@ def build_layout(
     layout_path = f"{store.scratch('layout')}/edges"
     compact_obs = Observation("edge_layout")
     compact.observe(compact_obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(layout_path)
-    figures = observed(obs)
-    rows = int(observed(compact_obs).get("rows") or 0)
     written = spark.read.parquet(layout_path)
+    figures = observed(obs, written)
+    rows = int(observed(compact_obs, written).get("rows") or 0)
 
     # Sources with more edges than one partition's share are salted.
     chunk = max(1, -(-rows // n_parts))
@@ -136,6 +136,6 @@ def build_layout(
     )
     # The first job that reads the layout fills the cache; no extra pass.
     figures["edge_rows"] = rows
-    hot_count = int(observed(hot_obs).get("hot") or 0)
+    hot_count = int(observed(hot_obs, hot).get("hot") or 0)
     figures["salted_sources"] = hot_count
     return EdgeLayout(salted, salts, n_parts, rows, hot_count), figures

@@ -83,10 +83,11 @@ def _weighted_pairs(spark: SparkSession, graph: Graph, weight: str, store: Round
     )
     path = f"{store.scratch('pairs')}/pairs"
     edges.groupBy("src", "dst").agg(F.min("w").alias("w")).write.mode("errorifexists").parquet(path)
-    nulls = int(observed(obs).get("null_weights") or 0)
+    pairs = spark.read.parquet(path)
+    nulls = int(observed(obs, pairs).get("null_weights") or 0)
     if nulls:
         raise NullWeightError(f"{nulls} edges have a null weight")
-    return spark.read.parquet(path), wtype
+    return pairs, wtype
 
 
 def shortest_path_tree(

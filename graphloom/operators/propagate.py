@@ -37,8 +37,12 @@ from graphloom.operators.layout import EdgeLayout
 from graphloom.rounds import RoundStore
 
 
+#: The round after which values are first searched for a negative cycle.
+FIRST_CYCLE_CHECK = 16
+
+
 class NegativeCycleError(RuntimeError):
-    """Raised when values still improve after as many rounds as vertices."""
+    """Raised when a cycle that lowers its own values is reachable."""
 
 
 @dataclass
@@ -68,7 +72,10 @@ def propagate(
     any properties); a null candidate sends nothing. With
     ``fail_after_vertex_count``, a change in a round numbered at least the
     vertex count raises :class:`NegativeCycleError` (no shortest path uses
-    that many edges). ``start_metrics`` are observed while the starting
+    that many edges), and so does a cycle found earlier, at round
+    ``FIRST_CYCLE_CHECK`` and each time the number of rounds has doubled.
+    Every edge must then make a value worse or strictly better, never leave it
+    as it is; costs that also count edges do. ``start_metrics`` are observed while the starting
     state is written and passed to ``check_start``, which may raise before
     any round runs. Rounds already completed in ``store`` are resumed.
     """
@@ -102,7 +109,11 @@ def propagate(
         state, figures = store.write(nxt, k + 1, {"n_active": F.sum(F.col("active").cast("long"))})
         k += 1
         active = int(figures.get("n_active") or 0)
-        if fail_after_vertex_count and active > 0 and k >= n_vertices:
+        if not fail_after_vertex_count or active == 0:
+            continue
+        if k >= FIRST_CYCLE_CHECK and k & (k - 1) == 0 and _best_offers_form_a_cycle(state, layout, candidate, mode, store, k):
+            raise NegativeCycleError(f"round {k} shows a negative-weight cycle that is reachable from the source")
+        if k >= n_vertices:
             raise NegativeCycleError(
                 f"values still improve in round {k} of a graph with {n_vertices} vertices: "
                 "a negative-weight cycle is reachable from the source"
@@ -110,3 +121,29 @@ def propagate(
     return Propagation(state.select("id", "val"), k, active == 0, start_figures)
 
 
+def _best_offers_form_a_cycle(
+    state: DataFrame, layout: EdgeLayout, candidate: Column, mode: str, store: RoundStore, k: int
+) -> bool:
+    """Whether some vertices of round ``k`` owe their values to each other.
+
+    Every vertex points to the sender of the best offer that it has, if that is
+    no worse than its value. Going once round a cycle of such pointers then
+    improves on every value in it, so it is a negative cycle. Pointers are
+    followed by doubling: each step joins them to themselves, and those that
+    reach a vertex without one, such as the source, are gone.
+    """
+    sent = layout.send(layout.senders(state.where(F.col("val").isNotNull()).select("id", "val")))
+    offers = sent.select("dst", candidate.alias("cand"), "src").where("cand IS NOT NULL")
+    best = offers.groupBy("dst").agg(merge_agg(F.struct("cand", "src"), mode).alias("best"))
+    worse = improves(F.col("val"), F.col("best.cand"), mode)
+    pointers = state.join(best, F.col("id") == F.col("dst")).where(~worse).select("id", F.col("best.src").alias("to"))
+    name, count = f"pointers-{k}", {"n": F.count(F.lit(1))}
+    pointers, figures = store.write(pointers, 0, count, name)
+    total, step = int(figures.get("n") or 0), 0
+    while int(figures.get("n") or 0) > 0:
+        if 1 << step > total:
+            return True
+        onward = pointers.select(F.col("id").alias("to"), F.col("to").alias("next"))
+        step += 1
+        pointers, figures = store.write(pointers.join(onward, "to").select("id", F.col("next").alias("to")), step, count, name)
+    return False

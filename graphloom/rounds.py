@@ -23,16 +23,22 @@ from graphloom import workspace
 _MARK = "_round.json"
 
 
-def observed(obs: Observation) -> dict:
-    """Figures gathered by an ``Observation`` after its action ran.
+def observed(obs: Observation, written: DataFrame) -> dict:
+    """Figures gathered by an ``Observation`` while ``written`` was written.
 
     When the observed rows are empty, Spark may prune the observation from
     the plan; the figures are then missing, which callers read as zero rows.
+    Missing figures of a table that has rows are an error.
     """
     try:
-        return dict(obs.get)
+        figures = dict(obs.get)
     except Exception:
-        return {}
+        if written.isEmpty():
+            return {}
+        raise
+    if not figures and not written.isEmpty():
+        raise RuntimeError("the figures of a written table are missing")
+    return figures
 
 
 class RoundStore:
@@ -108,7 +114,7 @@ class RoundStore:
             obs = Observation(f"{name}_{k}")
             df = df.observe(obs, *[c.alias(n) for n, c in metrics.items()])
             df.write.mode("errorifexists").parquet(path)
-            figures.update(observed(obs))
+            figures.update(observed(obs, self.spark.read.schema(df.schema).parquet(path)))
         else:
             df.write.mode("errorifexists").parquet(path)
         workspace.write_text(self.spark, f"{path}/{_MARK}", json.dumps(figures, default=str))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from graphloom import Graph
 from graphloom.graph import dedup_by_smallest
-from graphloom.operators import paths, values
+from graphloom.operators import paths, propagate, values
 from graphloom.operators.pagerank import pagerank, top_k
 from graphloom.operators.propagate import NegativeCycleError
 
@@ -100,6 +100,23 @@ def test_negative_cycle_raises(spark):
         paths.shortest_costs(g, 1).collect()
 
 
+def test_negative_cycle_is_found_long_before_the_vertex_count(spark):
+    """Two vertices lower each other's cost; the 5,000 others do not delay the error."""
+    side = [edge for k in range(10, 5000) for edge in ((1, k, 5), (2, k, 5), (k, 3, 9))]
+    cycle = [(1, 2, 4), (2, 3, 1), (3, 2, -2)]
+    vertices = [(k, 0) for k in range(1, 5000)]
+    with pytest.raises(NegativeCycleError, match="^round (16|32|64) "):
+        paths.shortest_costs(graph(spark, vertices, cycle + side), 1).collect()
+
+
+def test_long_searches_without_a_negative_cycle_end(spark, monkeypatch):
+    """Cycle checks in every doubled round leave zero-weight cycles and negative edges alone."""
+    monkeypatch.setattr(propagate, "FIRST_CYCLE_CHECK", 1)
+    ladder = [edge for k in range(1, 12) for edge in ((k, k + 1, -1), (k + 1, k, 1), (k, 20 + k, 3), (20 + k, k + 1, 0))]
+    found = paths.shortest_costs(graph(spark, [(k, 0) for k in range(1, 32)], ladder), 1)
+    assert rows(found.where("id <= 12"), "id", "dist") == {(k, 1 - k) for k in range(1, 13)}
+
+
 def test_zero_weight_cycle_terminates(spark):
     g = graph(spark, [(1, 0), (2, 0)], [(1, 2, 0), (2, 1, 0)])
     assert rows(paths.shortest_path_tree(g, 1), "id", "dist", "pred") == {(1, 0, None), (2, 0, 1)}
