@@ -94,11 +94,15 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
     counts the removed runs. ``kept`` holds the remaining bytes of a text that
     lost some but not all, else null: it is then the whole text or nothing.
 
-    A null text is an empty one. Ids must be unique, except that repeated rows
-    count as copies. Stretches are compared by 64-bit hashes.
+    A null text is an empty one, and repeated rows count as copies. Rows that
+    share an id, or have none, are each judged by their own text. Stretches are
+    compared by 64-bit hashes.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
+    sha = F.sha2("text", 256).alias("sha")
+    # Sixteen bytes that name a row by its id and text, as ids alone may repeat.
+    row_name = F.unhex(F.md5(F.concat_ws(":", F.col("id").cast("string"), "sha").cast("binary")))
 
     def find_anchors(batches):
         for batch in batches:
@@ -114,18 +118,18 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
                 names=["id", "size", "sha", "keys", "firsts", "counts"],
             )
 
-    hashed = texts.select("id", "text", F.octet_length("text").cast("long").alias("size"), F.sha2("text", 256).alias("sha"))
-    outlines = saved(
-        hashed.mapInArrow(find_anchors, f"id {id_type}, size long, sha string, keys array<long>, firsts array<int>, counts array<int>"), "anchors"
-    )
-    whole = saved(outlines.groupBy("sha").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "texts")
-    runs = outlines.join(whole.select("id"), "id", "left_semi").select("id", F.explode(F.arrays_zip("keys", "firsts", "counts")).alias("run"))
-    runs = runs.select("id", "run.keys", "run.firsts", "run.counts")
+    hashed = texts.select("id", "text", F.octet_length("text").cast("long").alias("size"), sha)
+    outlined = hashed.mapInArrow(find_anchors, f"id {id_type}, size long, sha string, keys array<long>, firsts array<int>, counts array<int>")
+    outlines = saved(outlined.withColumn("row", row_name), "anchors")
+    whole = saved(outlines.groupBy("sha").agg(F.min("row").alias("row"), F.count("*").alias("copies")), "texts")
+    runs = outlines.join(whole.select("row"), "row", "left_semi").select("row", F.explode(F.arrays_zip("keys", "firsts", "counts")).alias("run"))
+    runs = runs.select("row", "run.keys", "run.firsts", "run.counts")
     shared = saved(runs.groupBy("keys").agg(F.count("*").alias("n")).where("n > 1"), "shared")
     large = (F.col("n") > LARGE).alias("large")
-    wanted = runs.join(shared, "keys").groupBy("id").agg(F.collect_list(F.struct("keys", "firsts", "counts", large)).alias("runs"))
+    wanted = runs.join(shared, "keys").groupBy("row").agg(F.collect_list(F.struct("keys", "firsts", "counts", large)).alias("runs"))
     wanted = saved(wanted, "wanted")
-    partial = saved(texts.where(likely_in(wanted, "id")(F.col("id"))).join(wanted, "id"), "partial")
+    named = texts.select("id", "text", sha).select(row_name.alias("row"), "text")
+    partial = saved(named.where(likely_in(wanted, "row")(F.col("row"))).join(wanted, "row"), "partial")
 
     def cut_contexts(batches):
         for batch in batches:
@@ -135,10 +139,10 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
                 found += [(run["keys"], key, run["firsts"], run["large"], data[run["firsts"] : run["firsts"] + run["counts"] + length - 1]) for run in runs]
             columns = list(zip(*found)) or [[]] * 5
             types = [pa.int64(), batch.schema.field(0).type, pa.int32(), pa.bool_(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", "id", "first", "large", "context"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", "row", "first", "large", "context"])
 
-    context_schema = f"anchor long, id {id_type}, first int, large boolean, context binary"
-    contexts = partial.select("id", "text", "runs").mapInArrow(cut_contexts, context_schema)
+    context_schema = "anchor long, row binary, first int, large boolean, context binary"
+    contexts = partial.select("row", "text", "runs").mapInArrow(cut_contexts, context_schema)
 
     def repeats_of_bucket(rows: pa.Table) -> pa.Table | None:
         row, number, hashes = _repeats(rows, length)
@@ -151,12 +155,12 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
         end = np.append(begin[1:], len(row)) - 1
         first = rows.column("first").to_numpy()[row[begin]]
         return pa.table({
-            "id": rows.column("id").take(pa.array(row[begin])),
+            "row": rows.column("row").take(pa.array(row[begin])),
             "low": pa.array((first + number[begin]).astype(np.int32)),
             "high": pa.array((first + number[end] + length).astype(np.int32)),
         })
 
-    span_schema = f"id {id_type}, low int, high int"
+    span_schema = "row binary, low int, high int"
     small = sorted_groups(contexts.where("NOT large").drop("large"), "anchor", repeats_of_bucket, span_schema, rows=4000)
 
     def list_suffixes(batches):
@@ -166,18 +170,18 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
                 some = rows.slice(part, 1000)
                 row, number, hashes = _repeats(some, length)
                 yield pa.RecordBatch.from_arrays(
-                    [some.column("id").take(pa.array(row)).combine_chunks(), pa.array((some.column("first").to_numpy()[row] + number).astype(np.int32)), pa.array(hashes.view(np.int64))],
-                    names=["id", "low", "suffix"],
+                    [some.column("row").take(pa.array(row)).combine_chunks(), pa.array((some.column("first").to_numpy()[row] + number).astype(np.int32)), pa.array(hashes.view(np.int64))],
+                    names=["row", "low", "suffix"],
                 )
 
     if shared.where(F.col("n") > LARGE).isEmpty():
         spans = small
     else:
-        suffixes = contexts.where("large").mapInArrow(list_suffixes, f"id {id_type}, low int, suffix long")
+        suffixes = contexts.where("large").mapInArrow(list_suffixes, "row binary, low int, suffix long")
         suffixes = saved(suffixes, "suffixes")
         twice = saved(suffixes.groupBy("suffix").agg(F.count("*").alias("n")).where("n > 1").select("suffix"), "twice")
-        spans = small.union(suffixes.join(twice, "suffix").select("id", "low", (F.col("low") + length).alias("high")))
-    removed = spans.groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+        spans = small.union(suffixes.join(twice, "suffix").select("row", "low", (F.col("low") + length).alias("high")))
+    removed = spans.groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
 
     def cut_out(batches):
         for batch in batches:
@@ -193,12 +197,12 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
                 rows.append((key, int(gone.sum()), n_spans, hashlib.sha256(kept).hexdigest(), kept))
             columns = list(zip(*rows)) or [[]] * 5
             types = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.string(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["id", "n_removed", "n_spans", "kept_sha256", "kept"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["row", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    cut = partial.select("id", "text").join(removed, "id").select("id", "text", "spans")
-    cut = cut.mapInArrow(cut_out, f"id {id_type}, n_removed long, n_spans long, kept_sha256 string, kept binary").dropDuplicates(["id"])
+    cut = partial.select("row", "text").join(removed, "row").select("row", "text", "spans")
+    cut = cut.mapInArrow(cut_out, "row binary, n_removed long, n_spans long, kept_sha256 string, kept binary").dropDuplicates(["row"])
     copied = whole.where("copies > 1").select("sha", F.lit(True).alias("copied"))
-    every = outlines.select("id", "size", "sha").join(copied, "sha", "left").join(cut, "id", "left")
+    every = outlines.select("id", "size", "sha", "row").join(copied, "sha", "left").join(cut, "row", "left")
     gone = F.col("copied").isNotNull() & (F.col("size") >= length)
     nothing = F.lit(hashlib.sha256(b"").hexdigest())
     return every.select(

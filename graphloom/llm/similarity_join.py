@@ -275,7 +275,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without those that near-duplicate one of a smaller id in their class."""
+    """The documents without those that near-duplicate one of a smaller id in their class.
+
+    Of rows that repeat both id and text, one stays. Rows with a null id all stay.
+    """
     dropped = saved(near_duplicates(docs).where("id != class_id").select(F.col("id").alias("doc_id")), "dropped")
     maybe = F.coalesce(likely_in(dropped, "doc_id")(docs["doc_id"]), F.lit(False))
-    return docs.where(~maybe).union(docs.where(maybe).join(dropped, "doc_id", "left_anti").select(*docs.columns))
+    kept = docs.where(~maybe).union(docs.where(maybe).join(dropped, "doc_id", "left_anti").select(*docs.columns))
+    repeated = saved(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated")
+    again = F.coalesce(likely_in(repeated, "doc_id")(kept["doc_id"]), F.lit(False)) & F.col("doc_id").isNotNull()
+    return kept.where(~again).union(kept.where(again).dropDuplicates(["doc_id", "text"]))

@@ -57,27 +57,52 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeated_passages(docs, empty, monkeypatch):
-    rows = [(r[0], (r[1] or "").encode()) for r in corpus()]
-    n, seen = 200, collections.Counter()
-    for _, b in rows:
+def without_repeats_by_force(texts, n):
+    """For each text: its bytes, how many go, in how many runs, and the hash of the rest."""
+    texts, seen = [(t or "").encode() for t in texts], collections.Counter()
+    for b in texts:
         seen.update(b[k : k + n] for k in range(len(b) - n + 1))
-    want = {}
-    for key, b in rows:
+    found = []
+    for b in texts:
         gone = np.zeros(len(b), dtype=bool)
         for k in range(len(b) - n + 1):
             if seen[b[k : k + n]] > 1:
                 gone[k : k + n] = True
         left = np.frombuffer(b, dtype=np.uint8)[~gone].tobytes()
         runs = int((np.diff(np.append(0, gone.astype(int))) == 1).sum())
-        want[key] = (len(b), int(gone.sum()), runs, hashlib.sha256(left).hexdigest())
+        found.append((len(b), int(gone.sum()), runs, hashlib.sha256(left).hexdigest()))
+    return found
+
+
+def test_repeated_passages(docs, empty, monkeypatch):
+    keys, texts = zip(*(r[:2] for r in corpus()))
+    want = dict(zip(keys, without_repeats_by_force(texts, 200)))
     for large in (repeated_text.LARGE, 1):
         monkeypatch.setattr(repeated_text, "LARGE", large)
-        found = repeated_text.without_repeats(docs, length=n).drop("kept").collect()
+        found = repeated_text.without_repeats(docs, length=200).drop("kept").collect()
         assert {r[0]: tuple(r[1:]) for r in found} == want
     assert repeated_text.without_repeats(empty).count() == 0
 
 
+def test_repeated_passages_of_rows_that_share_an_id(spark):
+    """Each text is judged by itself, also where ids repeat or are null."""
+    passage, long = " ".join(words(1, 60)), " ".join(words(2, 900))
+    texts = [long + passage, passage + " short", "x " + passage, long[:150], long[300:700], None, None]
+    keys = [1, 1, None, None, 1, 1, None]
+    found = repeated_text.without_repeats(spark.createDataFrame(list(zip(keys, texts)), "doc_id long, text string"), length=200)
+    want = [(key, *rest) for key, rest in zip(keys, without_repeats_by_force(texts, 200))]
+    assert sorted(map(repr, map(tuple, found.drop("kept").collect()))) == sorted(map(repr, want))
+
+
+def test_one_of_each_class(spark):
+    base = " ".join(words(1, 300))
+    rows = [(1, base, "a"), (1, base, "a"), (2, base + " end", "b"), (3, " ".join(words(2, 50)), "c"), (3, "another text", "d"), (None, "x", "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = similarity_join.one_of_each_class(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(r["source"] for r in left.collect()) == ["a", "c", "d", "e"]
+
+
 def test_similarity_join(docs, empty):
     sets = {}
     for key, text, *_ in corpus():
