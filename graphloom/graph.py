@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -102,8 +102,8 @@ class Graph:
         vs = v.select(F.col("id").alias("_sid"), F.struct(*v.columns).alias("src"))
         vd = v.select(F.col("id").alias("_did"), F.struct(*v.columns).alias("dst"))
         return (
-            e.join(vs, F.col("_s") == F.col("_sid"))
-            .join(vd, F.col("_d") == F.col("_did"))
+            e.join(vd, join_key("_d") == join_key("_did"))
+            .join(vs, join_key("_s") == join_key("_sid"))
             .select("src", "edge", "dst")
         )
 
@@ -144,9 +144,22 @@ class Graph:
         self.edges.show(n, truncate=False)
 
 
+def join_key(column: str) -> Column:
+    """``column`` as a key for joins of edges with unique vertex rows.
+
+    Unique rows come out of an aggregate, already partitioned by their id. A join
+    on the id itself would reuse that partitioning, and so would an aggregate
+    after it, and adaptive execution then cannot split the edges of a hub. Wrapped
+    in a struct, the key gets a shuffle of its own, which it can split. Of two such
+    joins in a row it splits the first, so that one is on ``dst``, where hubs are.
+    """
+    return F.struct(F.col(column).alias("id"))
+
+
 def valid_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges whose ``src`` and ``dst`` are both vertex ids (null ids never match)."""
     ids = vertices.select("id").where(F.col("id").isNotNull()).distinct()
-    return edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi").join(
-        ids.withColumnRenamed("id", "dst"), "dst", "left_semi"
-    ).select(*edges.columns)
+    starts, ends = ids.withColumnRenamed("id", "_src"), ids.withColumnRenamed("id", "_dst")
+    return edges.join(ends, join_key("dst") == join_key("_dst"), "left_semi").join(
+        starts, join_key("src") == join_key("_src"), "left_semi"
+    )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.graph import Graph, dedup_by_smallest, valid_edges
+from graphloom.graph import Graph, dedup_by_smallest, join_key, valid_edges
 from graphloom.operators import values
 from graphloom.operators.pagerank import pagerank, top_k
 from graphloom.plans.common import output_dir, run_dir
@@ -71,9 +71,9 @@ def wiki_dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
     ``missing`` being ``src``, ``dst`` or ``both``."""
     pages = wiki_page_titles(spark, data_dir).select("id")
     links = parse_link_lines(spark, data_dir)
-    flagged = links.join(
-        pages.select(F.col("id").alias("src"), F.lit(True).alias("_s")), "src", "left"
-    ).join(pages.select(F.col("id").alias("dst"), F.lit(True).alias("_d")), "dst", "left")
+    flagged = links.join(pages.withColumnRenamed("id", "_d"), join_key("dst") == join_key("_d"), "left").join(
+        pages.withColumnRenamed("id", "_s"), join_key("src") == join_key("_s"), "left"
+    )
     s_bad, d_bad = F.col("_s").isNull(), F.col("_d").isNull()
     return flagged.where(s_bad | d_bad).select(
         "src",

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphloom import Graph
-from graphloom.graph import dedup_by_smallest
+from graphloom.graph import dedup_by_smallest, valid_edges
 from graphloom.operators import paths, propagate, values
 from graphloom.operators.pagerank import pagerank, top_k
 from graphloom.operators.propagate import NegativeCycleError
@@ -216,3 +216,32 @@ def test_triplets_carry_both_endpoints(spark):
 def test_graph_rejects_mismatched_id_types(spark):
     with pytest.raises(TypeError):
         graph(spark, [(1, 0)], [("a", "b")], eschema="src string, dst string")
+
+
+def test_edges_of_a_hub_are_split_among_tasks(spark):
+    """Half of all edges end in one vertex; the joins with vertices divide them."""
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        n = 200_000
+        vertices = spark.range(2000).union(spark.range(2000))
+        hub = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 2500)
+        edges = spark.range(0, n, 1, 8).select((F.col("id") % 1999).alias("src"), hub.alias("dst"))
+        pairs = valid_edges(vertices, edges).groupBy("src", "dst").count()
+        assert pairs.agg(F.sum("count")).first()[0] == edges.where("dst < 2000").count()
+        pairs.collect()
+        assert "skew=true" in pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
