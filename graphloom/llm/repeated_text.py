@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.llm import textbytes
-from graphloom.llm.groups import sorted_groups
+from graphloom.llm.groups import small_batches, sorted_groups
 from graphloom.llm.membership import likely_in
 from graphloom.llm.store import saved
 
@@ -33,6 +33,8 @@ from graphloom.llm.store import saved
 ANCHOR = 64
 #: Rows of an anchor's bucket from which on its suffixes are counted one by one.
 LARGE = 10_000
+#: Bytes of text that are hashed at a time; each needs about a hundred bytes of memory.
+CHUNK = 500_000
 
 
 def _least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -74,7 +76,7 @@ def _anchor_runs(chunk: textbytes.Chunk, length: int) -> tuple[np.ndarray, ...]:
 def _repeats(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For the runs of ``rows``: each suffix's row, its number there, and its hash."""
     row, number, hashes = [], [], []
-    for chunk in textbytes.chunks(rows.column("context").cast(pa.large_binary()).combine_chunks(), text=False):
+    for chunk in textbytes.chunks(rows.column("context").cast(pa.large_binary()).combine_chunks(), size=CHUNK, text=False):
         counts = np.maximum(np.diff(chunk.bounds) - length + 1, 0)
         own = np.repeat(np.arange(len(chunk)), counts)
         k = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -105,9 +107,9 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
     row_name = F.unhex(F.md5(F.concat_ws(":", F.col("id").cast("string"), "sha").cast("binary")))
 
     def find_anchors(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, firsts, counts = ([[] for _ in range(batch.num_rows)] for _ in range(3))
-            for chunk in textbytes.chunks(batch.column(1)):
+            for chunk in textbytes.chunks(batch.column(1), size=CHUNK):
                 text, key, first, count = _anchor_runs(chunk, length)
                 cuts = np.searchsorted(text, np.arange(len(chunk) + 1))
                 for k in np.unique(text):
@@ -132,7 +134,7 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
     partial = saved(named.where(likely_in(wanted, "row")(F.col("row"))).join(wanted, "row"), "partial")
 
     def cut_contexts(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             found: list[tuple] = []
             for key, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
                 data = text.encode()
@@ -184,7 +186,7 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
     removed = spans.groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
 
     def cut_out(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for key, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
                 data = np.frombuffer(text.encode(), dtype=np.uint8)
