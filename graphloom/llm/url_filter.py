@@ -46,12 +46,14 @@ def url_verdicts(urls: DataFrame, rules: DataFrame, ties: DataFrame, url_col: st
 
     ``rules`` has ``host``, ``path`` and ``verdict`` (``allow`` or ``block``), and
     ``ties`` the columns ``source`` and ``target``, URLs that lead to the same
-    page. ``rule`` is the text of the deciding rule, or null. A URL that is null
-    or has no ``://`` has an empty host and path, so no rule fits it. Of two equal
-    rules that disagree, ``allow`` counts.
+    page, whether ``urls`` has them or not. ``rule`` is the text of the deciding
+    rule, or null. A URL that is null or has no ``://`` has an empty host and path,
+    so no rule fits it. Of two equal rules that disagree, ``allow`` counts.
     """
     own = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
-    distinct = urls.select(F.col(url_col).alias("_url")).where("_url IS NOT NULL").distinct()
+    groups = saved(connected_components(ties, "source", "target").withColumnsRenamed({"node": "_url"}), "aliases")
+    # Aliases outside the table can have rules, too.
+    distinct = urls.select(F.col(url_col).alias("_url")).where("_url IS NOT NULL").union(groups.select("_url")).distinct()
     parts = distinct.select("_url", url_host(F.col("_url")).alias("host"), url_path(F.col("_url")).alias("path"))
     names = F.split("host", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(names)), lambda k: F.array_join(F.slice(names, k, F.size(names)), "."))
@@ -64,7 +66,6 @@ def url_verdicts(urls: DataFrame, rules: DataFrame, ties: DataFrame, url_col: st
         "decided",
     )
 
-    groups = saved(connected_components(ties, "source", "target").withColumnsRenamed({"node": "_url"}), "aliases")
     spread = saved(groups.join(decided, "_url").groupBy("component").agg(F.max("allow").alias("allow_any")), "spread")
     aliases = groups.join(spread, "component").select("_url", "allow_any")
     judged = (

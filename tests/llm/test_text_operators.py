@@ -283,3 +283,15 @@ def test_url_verdicts(spark):
         ("example.net/en/", "allow"), (None, "allow"), ("net/", "block"), (None, "block"), (None, "block"), (None, "allow"), (None, "allow"), (None, "allow"),
     ]
     assert [(r["host"], r["path"]) for r in found][:3] == [("a.example.net", "/en/x"), ("b.example.net", ""), ("bad.net", "/")]
+
+
+def test_url_verdicts_from_aliases_outside_the_table(spark):
+    """A redirect to an address that was never fetched still brings that address's rule."""
+    urls = ["http://a.org/1", "http://b.org/2", "http://c.org/3", "http://bad.net/4"]
+    ties = [(urls[0], "http://bad.net/x"), ("http://hop.org/", urls[1]), ("http://hop.org/", "http://bad.net/y"), (urls[3], "http://good.com/z")]
+    rules = spark.createDataFrame([("bad.net", "/x", "block"), ("bad.net", "/y", "block"), ("good.com", "/", "allow"), ("c.org", "/", "block")], "host string, path string, verdict string")
+    table = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = url_filter.url_verdicts(table, rules, spark.createDataFrame(ties, "source string, target string")).collect()
+    assert {r["url"]: (r["rule"], r["verdict"]) for r in found} == {
+        urls[0]: (None, "block"), urls[1]: (None, "block"), urls[2]: ("c.org/", "block"), urls[3]: (None, "allow"),
+    }
