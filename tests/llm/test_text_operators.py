@@ -222,6 +222,23 @@ def test_fingerprints(docs, empty):
     assert not fingerprints.fit_lexicon(empty).any()
 
 
+def test_fingerprints_of_texts_with_many_copies(spark):
+    """Words of a text that many documents repeat are not in the lexicon, and still show likeness."""
+    common, other = words(1, 300), words(2, 300)
+    near = [common[:k] + [f"rare{k}"] + common[k + 1 :] for k in (10, 20)]
+    half = common[:150] + other[:150]
+    rest = [words(100 + k // 2, 100) for k in range(60)]
+    rest = [[f"{w}x{k // 2}" for w in text] for k, text in enumerate(rest)]
+    texts = [common] * 40 + near * 2 + [other] * 2 + rest
+    docs = spark.createDataFrame([(" ".join(t),) for t in texts], "text string")
+    lexicon = fingerprints.fit_lexicon(docs, most=0.05)
+    pairs = [(common, half), (near[0], near[1]), (common, near[0]), (common, rest[0])]
+    table = spark.createDataFrame([(k, " ".join(a), " ".join(b)) for k, (a, b) in enumerate(pairs)], "k int, a string, b string")
+    prints = table.select("k", *[fingerprints.fingerprint(F.col(c), lexicon).alias(c) for c in "ab"])
+    edited, rarer, copy, far = [r[0] for r in prints.orderBy("k").select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
+    assert edited > 0.15 and rarer > 0.7 and copy > 0.7 and far < 0.1
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     rng = random.Random(5)
     rows = []
