@@ -1,21 +1,25 @@
 """Find licence notices: by fixed phrases, and by likeness to known notices.
 
-A line of text is held against templates, the sentences in which licences are
-usually named. It matches a template if it holds at least a given share of the
-template's different words. This is an exact set-similarity join. The words of
-the templates are ordered by how many lines have them, rarest first. A line can
-only reach the share if it has one of the template's first words in that order,
-so only lines that share such a word meet the template; and from the place of
-that word in both, and the number of words, follows how many can still agree.
+Windows of words are held against templates, the sentences in which licences are
+usually named. They run over the whole text, twice as long as the longest
+template and overlapping, so it does not matter where a notice is wrapped. A
+window matches a template if it holds at least a given share of the template's
+different words. This is an exact set-similarity join. The words of the templates
+are ordered by how many windows have them, rarest first. A window can only reach
+the share if it has one of the template's first words in that order, so only
+windows that share such a word meet the template; and from the place of that word
+in both, and the number of words, follows how many can still agree.
 
 Everything is a join, an aggregation or a function of Spark. The templates are a
-short list that the caller gives, so their side is broadcast, and no line meets
+short list that the caller gives, so their side is broadcast, and no window meets
 another one.
 """
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,30 +106,56 @@ def matching_blocks(blocks: DataFrame, templates: dict[str, str], share: float)
     return met.where(common >= F.col("need")).select(*blocks.columns, "label", (common / F.size("template")).alias("containment"))
 
 
+def template_windows(text: Column, templates: dict[str, str], share: float) -> Column:
+    """The words of templates in each window of ``text``, for windows that could match one.
+
+    A notice is whole in some window if it and the words in between are at most
+    one and a half times as long as the longest template.
+    """
+    longest = max(len(t.split()) for t in templates)
+    step = math.ceil(longest / 2)
+    sets = [sorted(set(t.split())) for t in templates]
+    needs = [math.ceil(share * len(words) - 1e-9) for words in sets]
+    vocabulary = F.array(*[F.lit(w) for w in sorted({w for words in sets for w in words})])
+
+    def windows(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 2 * longest + step, F.lit(1)), F.lit(step))
+        found = F.transform(starts, lambda at: F.array_intersect(vocabulary, F.slice(words, at, 2 * longest)))
+        return F.array_distinct(F.filter(found, lambda known: F.size(known) >= min(needs)))
+
+    def could_match(known: Column) -> Column:
+        enough = [F.size(F.array_intersect(F.array(*[F.lit(w) for w in words]), known)) >= need for words, need in zip(sets, needs)]
+        return functools.reduce(operator.or_, enough)
+
+    # Most texts do not have enough words of any template, and need no windows.
+    none = F.array().cast("array<array<string>>")
+    split = F.array(F.split(F.lower(text), _GAP + "++"))
+    return F.transform(
+        split,
+        lambda words: F.when(F.exists(F.array(F.array_intersect(vocabulary, words)), could_match), windows(words)).otherwise(none),
+    )[0]
+
+
 def license_notices(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", share: float = 0.85, templates: dict[str, str] = TEMPLATES
 ) -> DataFrame:
     """Return ``id, phrases, labels, score`` for every row of ``docs``.
 
     ``phrases`` is the result of :func:`phrase_places`. ``labels`` are those of
-    phrases and of templates that a line of the text contains to ``share`` or
+    phrases and of templates that a window of the text contains to ``share`` or
     more, and ``score`` the greatest such containment, else 0. Null and empty
     texts have neither. Repeated rows have the same result.
     """
-    vocabulary = F.array(*[F.lit(w) for w in sorted({w for t in templates for w in t.split()})])
-    least = min(math.ceil(share * len(set(t.split())) - 1e-9) for t in templates)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = F.transform(F.split(text, "\n"), lambda line: F.array_intersect(vocabulary, F.split(F.lower(line), _GAP + "++")))
     scanned = saved(
         docs.select(
             F.col(id_col).alias("id"),
             F.xxhash64(text_col).alias("text_key"),
             phrase_places(F.col(text_col), PHRASES).alias("phrases"),
-            F.array_distinct(F.filter(lines, lambda words: F.size(words) >= least)).alias("blocks"),
+            template_windows(F.coalesce(F.col(text_col), F.lit("")), templates, share).alias("blocks"),
         ),
         "notices",
     )
-    # Lines that have the same words of templates are one block.
+    # Windows that have the same words of templates are one block.
     blocks = scanned.select(F.explode("blocks").alias("words")).distinct()
     matched = matching_blocks(saved(blocks, "blocks"), templates, share)
     matched = saved(

@@ -280,6 +280,19 @@ def test_licences(spark, empty):
     assert licenses.license_notices(empty).count() == 0
 
 
+def test_licence_notices_over_several_lines(spark):
+    """Notices are found wherever they are wrapped and start, and not in words scattered over a long line."""
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that"
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy"
+    filler = " ".join(words(1, 50))
+    scattered = f"copyright {filler} all {filler} rights {filler} reserved"
+    rows = [(k, " ".join([*words(k, k), text, *words(k, 70 - k)]), label) for k in range(0, 70, 3) for text, label in ((bsd, "bsd"), (mpl, "mpl-2.0"))]
+    rows += [(100, bsd, "bsd"), (101, mpl, "mpl-2.0"), (102, scattered, None)]
+    docs = spark.createDataFrame([(n, text) for n, (_, text, _) in enumerate(rows)], "doc_id long, text string")
+    found = {r["id"]: r["labels"] for r in licenses.license_notices(docs).collect()}
+    assert found == {n: [label] if label else [] for n, (_, _, label) in enumerate(rows)}
+
+
 def test_containment_join_finds_every_block(spark):
     rng = random.Random(8)
     vocabulary = "abcdefghijklmn"
