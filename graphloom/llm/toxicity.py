@@ -126,6 +126,8 @@ class ToxicityChain:
 
     labels: list[str]
     models: list[LinearModel] = field(default_factory=list)
+    #: Training rows that do not have the last label.
+    negatives: int = 0
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one probability per label."""
@@ -193,7 +195,7 @@ def fit_chain(
 
     n = len(firsts) - 1
     fold = np.arange(n) % folds
-    chain = ToxicityChain(list(order))
+    chain = ToxicityChain(list(order), negatives=int((truth[-1] == 0).sum()))
     unseen = np.zeros((n, len(order)))
     for k, label in enumerate(truth):
         earlier = _logit(unseen[:, :k])
@@ -211,10 +213,20 @@ LABELS = ["low_quality", "toxic"]
 
 
 def document_chain(spark: SparkSession, data_dir: str, docs: DataFrame) -> ToxicityChain:
-    """The chain for the ``documents`` tables: low quality first, then toxic."""
+    """The chain for the ``documents`` tables: low quality first, then toxic.
+
+    Raises ``ValueError`` if no document is labelled as not toxic, since the chain
+    would then take every text for toxic.
+    """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     labels = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    return fit_chain(docs, labels, LABELS)
+    chain = fit_chain(docs, labels, LABELS)
+    if not chain.negatives and not docs.isEmpty():
+        raise ValueError(
+            f"toxicity cannot be learned from {data_dir}/labels.parquet: no row has the doc_id of a document, "
+            "a value for both quality and toxic, and toxic = 0"
+        )
+    return chain
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -255,6 +255,21 @@ def test_toxicity_on_held_out_texts(spark, empty):
     assert [r[0] for r in table.limit(2).select(nothing.probabilities(F.lit(None).cast("string"))).collect()] == [[0.5], [0.5]]
 
 
+def test_toxicity_without_usable_labels(spark, tmp_path):
+    """Nothing to learn from is an error, not a reason to take every document for toxic."""
+    schema = "doc_id long, quality int, toxic int"
+    docs = spark.createDataFrame([(1, "some text"), (2, "another")], "doc_id long, text string")
+    for name, rows in {"none": [], "unknown": [(9, 1, 0)], "partial": [(1, None, 0), (2, 1, None)], "toxic": [(1, 1, 1)]}.items():
+        folder = str(tmp_path / name)
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/labels.parquet")
+        docs.write.parquet(f"{folder}/documents.parquet")
+        with pytest.raises(ValueError, match="quality and toxic"):
+            toxicity.without_toxic(spark, docs, folder)
+        with pytest.raises(ValueError, match="quality and toxic"):
+            toxicity.toxic_documents(spark, folder)
+        assert toxicity.without_toxic(spark, docs.limit(0), folder).count() == 0
+
+
 def test_top_products(spark):
     rng = np.random.default_rng(3)
     rows = [(k, [float(x) for x in rng.integers(-3, 4, 20)], 1) for k in range(300)]
