@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from graphloom.llm import textbytes
 from graphloom.llm.components import connected_components
-from graphloom.llm.groups import sorted_groups
+from graphloom.llm.groups import small_batches, sorted_groups
 from graphloom.llm.membership import likely_in
 from graphloom.llm.store import saved
 
@@ -114,7 +114,7 @@ def near_duplicates(
     id_type = texts.schema["id"].dataType.simpleString()
 
     def outline(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, paths = [], []
             for hashes, bounds, sets in _chunk_shingles(batch.column(1), words):
                 keys += [_set_key(s) for s in sets]
@@ -147,7 +147,7 @@ def near_duplicates(
     )
 
     def read_sets(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [s for _, _, sets in _chunk_shingles(batch.column(2), words) for s in sets]
             same = pa.array([_set_key(s) == key for s, key in zip(found, batch.column(0).to_pylist())], pa.bool_())
             lists = pa.array([_signed(s) for s in found], pa.list_(pa.int64()))
@@ -279,9 +279,10 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     Of rows that repeat both id and text, one stays. Rows with a null id all stay.
     """
-    dropped = saved(near_duplicates(docs).where("id != class_id").select(F.col("id").alias("doc_id")), "dropped")
-    maybe = F.coalesce(likely_in(dropped, "doc_id")(docs["doc_id"]), F.lit(False))
-    kept = docs.where(~maybe).union(docs.where(maybe).join(dropped, "doc_id", "left_anti").select(*docs.columns))
-    repeated = saved(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated")
-    again = F.coalesce(likely_in(repeated, "doc_id")(kept["doc_id"]), F.lit(False)) & F.col("doc_id").isNotNull()
-    return kept.where(~again).union(kept.where(again).dropDuplicates(["doc_id", "text"]))
+    found = near_duplicates(docs)
+    # Ids to look at again: those of near duplicates, and those that several rows share.
+    marked = found.groupBy("id").agg(F.max(F.col("id") != F.col("class_id")).alias("dropped"), F.count(F.lit(1)).alias("rows"))
+    marked = saved(marked.where("dropped OR rows > 1").select(F.col("id").alias("doc_id"), "dropped"), "marked")
+    maybe = F.coalesce(likely_in(marked, "doc_id")(docs["doc_id"]), F.lit(False))
+    again = docs.where(maybe).join(marked.where("dropped"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.where(~maybe).union(again.dropDuplicates(["doc_id", "text"]))
