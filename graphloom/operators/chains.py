@@ -81,6 +81,22 @@ def add_cost_and_hops() -> PathRule:
     return PathRule("min", add, add)
 
 
+def add_cost_from_source() -> PathRule:
+    """Values are ``struct(dist, source, hops)``: costs that name where they began.
+
+    Transfers are ``struct(dist, hops)`` as in :func:`add_cost_and_hops`, and the
+    source is carried along unchanged.
+    """
+
+    def carry(v: Column, a: Column) -> Column:
+        return F.when(
+            v.isNotNull() & a.isNotNull(),
+            F.struct((v["dist"] + a["dist"]).alias("dist"), v["source"].alias("source"), (v["hops"] + a["hops"]).alias("hops")),
+        )
+
+    return PathRule("min", carry, add_cost_and_hops().compose)
+
+
 @dataclass
 class Contraction:
     vertices: DataFrame  # (id, val): non-chain vertices with chain constants merged in

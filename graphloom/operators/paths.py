@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 from graphloom import workspace
-from graphloom.graph import Graph
+from graphloom.graph import Graph, join_key
 from graphloom.operators import chains
 from graphloom.operators.layout import build_layout
 from graphloom.operators.propagate import propagate
@@ -239,6 +239,70 @@ def reconstruct_paths(
     return tree.select("id").join(state.select("id", "path", "path_labels"), "id", "left")
 
 
+def subtree_sizes(tree: DataFrame, run_dir: str | None = None) -> DataFrame:
+    """``(id, n_below)`` for every reached vertex: how many others have it on their path.
+
+    ``tree`` has ``(id, pred, dist)``, as for :func:`reconstruct_paths`, but no path is
+    written out. Each vertex holds the number of vertices less than ``2**k`` steps below
+    it and points to its ancestor ``2**k`` steps above. A round adds what those that
+    point to it hold, and follows the pointers twice as far, so about ``log2(depth)``
+    rounds count every subtree.
+    """
+    spark = tree.sparkSession
+    store = RoundStore(spark, run_dir or workspace.job_dir(spark, "subtree_sizes"))
+    start = tree.where(F.col("dist").isNotNull()).select("id", F.col("pred").alias("anc"), F.lit(1).cast("long").alias("size"))
+    open_rows = {"open": F.sum(F.col("anc").isNotNull().cast("long")), "rows": F.count(F.lit(1))}
+    latest = store.latest()
+    k, figures = latest if latest is not None else (0, None)
+    state = store.read(k) if latest is not None else None
+    if state is None:
+        state, figures = store.write(start, 0, open_rows)
+    while int(figures.get("open") or 0) > 0:
+        if 1 << k > int(figures["rows"]):
+            raise RuntimeError("predecessor pointers form a cycle; the input is not a tree")
+        pointing = state.where(F.col("anc").isNotNull())
+        below = pointing.groupBy(F.col("anc").alias("_id")).agg(F.sum("size").alias("_below"))
+        further = state.select(F.col("id").alias("_at"), F.col("anc").alias("_next"))
+        # Vertices whose pointer has passed the root stay out of the join on it.
+        moved = pointing.join(further, join_key("anc") == join_key("_at"), "left").select("id", F.col("_next").alias("anc"), "size")
+        moved = moved.unionByName(state.where(F.col("anc").isNull()))
+        nxt = moved.join(below, F.col("id") == F.col("_id"), "left").select(
+            "id", "anc", (F.col("size") + F.coalesce("_below", F.lit(0))).alias("size")
+        )
+        k += 1
+        state, figures = store.write(nxt, k, open_rows)
+    return state.select("id", (F.col("size") - 1).alias("n_below"))
+
+
+def nearest_sources(graph: Graph, sources: list, weight: str = "weight", run_dir: str | None = None) -> DataFrame:
+    """``(id, source, dist)``: which of ``sources`` reaches each vertex at the least cost.
+
+    Of several sources at the same cost, the smallest id is taken, so a source can
+    belong to another one that reaches it at no cost. Both are null where none
+    reaches, and listed ids that are not vertices are passed over. A null weight or a
+    reachable negative cycle raises.
+
+    One search carries each source's id along with the cost. Values compare by cost, then
+    source, then number of edges; the last only tells a cycle that costs nothing from a
+    negative one.
+    """
+    spark = graph.vertices.sparkSession
+    store = RoundStore(spark, run_dir or workspace.job_dir(spark, "nearest_sources"))
+    pairs, wtype = _weighted_pairs(spark, graph, weight, store)
+    is_source = F.col("id").isin(list(sources))
+    origin = F.struct(F.lit(0).cast(wtype).alias("dist"), F.col("id").alias("source"), F.lit(0).alias("hops"))
+    final = chains.solve(
+        spark,
+        graph.vertices.select("id", F.when(is_source, origin).alias("val")),
+        pairs.select("src", "dst", F.struct(F.col("w").alias("dist"), F.lit(1).alias("hops")).alias("a")),
+        chains.add_cost_from_source(),
+        store,
+        keep=is_source,
+        fail_after_vertex_count=True,
+    )
+    return final.select("id", F.col("val.source").alias("source"), F.col("val.dist").alias("dist"))
+
+
 def tied_predecessors(tree: DataFrame, graph: Graph, source, weight: str = "weight") -> DataFrame:
     """Vertices with two or more equally good predecessors:
     ``(id, n_candidates, pred)``.

@@ -63,6 +63,7 @@ class PregelRun:
     converged: bool
     state_columns: list[str]
     traced: bool
+    pending: DataFrame | None = None  # (id, msg): messages that the last superstep sent, if they were asked for
 
     def vertices(self) -> DataFrame:
         """The final vertex table: ``id``, the vertex columns and the state."""
@@ -117,13 +118,16 @@ def pregel(
     run_dir: str | None = None,
     trace: bool = False,
     fail_at_limit: bool = False,
+    keep_pending: bool = False,
 ) -> PregelRun:
     """Run message passing over ``graph``; see the module text for the rules.
 
     Vertices must be unique by ``id``; edges whose endpoints are not both
     vertices take no part. With ``trace``, every round's state and every
     sent message are kept, for :meth:`PregelRun.trace_states` and
-    :meth:`PregelRun.trace_messages`.
+    :meth:`PregelRun.trace_messages`. With ``keep_pending``, the messages that the last
+    superstep sends, merged for each vertex, are worked out and kept although nothing
+    receives them; a run that ends by itself has none.
     """
     if set(update) - set(initial):
         raise ValueError("update may only set state columns named in initial")
@@ -134,6 +138,22 @@ def pregel(
     ecols = [c for c in graph.edges.columns if c not in ("src", "dst")]
     layout, _ = build_layout(spark, graph.edges, store)
 
+    row_cols = vcols + state_cols
+
+    def sent_messages(state: DataFrame, k: int) -> DataFrame:
+        """What the active vertices of superstep ``k`` send: ``superstep, src, dst, msg``."""
+        src = state.where("active").select("id", F.struct(*row_cols).alias("_srow"))
+        dst = state.select(F.col("id").alias("_dst_id"), F.struct(*row_cols).alias("dst"))
+        sent = layout.send(layout.senders(src)).select(
+            F.col("_srow").alias("src"), F.struct("src", "dst", *ecols).alias("edge"), F.col("dst").alias("_to")
+        )
+        # The destination states are the hash side: one row per vertex,
+        # spread evenly, while the edge rows (skewed towards hubs) stream.
+        trip = sent.join(dst.hint("shuffle_hash"), F.col("_to") == F.col("_dst_id")).withColumn(_STEP, F.lit(k))
+        return trip.select(
+            F.lit(k).alias("superstep"), F.col("edge.src").alias("src"), F.col("edge.dst").alias("dst"), send.alias("msg")
+        ).where(F.col("msg").isNotNull())
+
     latest = store.latest()
     try:
         if latest is None:
@@ -145,23 +165,12 @@ def pregel(
         else:
             k, figures = latest
             state = store.read(k)
-        row_cols = vcols + state_cols
         while int(figures.get("n_active") or 0) > 0 and (max_iter is None or k < max_iter):
             if trace:
                 state = state.where(F.col("_kind") == "state").drop(
                     "_kind", "_m_superstep", "_m_src", "_m_dst", "_m_msg"
                 )
-            src = state.where("active").select("id", F.struct(*row_cols).alias("_srow"))
-            dst = state.select(F.col("id").alias("_dst_id"), F.struct(*row_cols).alias("dst"))
-            sent = layout.send(layout.senders(src)).select(
-                F.col("_srow").alias("src"), F.struct("src", "dst", *ecols).alias("edge"), F.col("dst").alias("_to")
-            )
-            # The destination states are the hash side: one row per vertex,
-            # spread evenly, while the edge rows (skewed towards hubs) stream.
-            trip = sent.join(dst.hint("shuffle_hash"), F.col("_to") == F.col("_dst_id")).withColumn(_STEP, F.lit(k))
-            msgs = trip.select(
-                F.lit(k).alias("superstep"), F.col("edge.src").alias("src"), F.col("edge.dst").alias("dst"), send.alias("msg")
-            ).where(F.col("msg").isNotNull())
+            msgs = sent_messages(state, k)
             merged = msgs.groupBy(F.col("dst").alias("_mid")).agg(merge(F.col("msg")).alias("msg"))
             joined = state.drop("active", "_msg", "_before").join(merged.hint("shuffle_hash"), F.col("id") == F.col("_mid"), "left").withColumn(
                 _STEP, F.lit(k + 1)
@@ -187,6 +196,11 @@ def pregel(
             n_active = F.sum((F.coalesce(F.col("active"), F.lit(False))).cast("long"))
             state, figures = store.write(nxt, k + 1, {"n_active": n_active})
             k += 1
+        pending = None
+        if keep_pending:
+            left = state.where(F.col("_kind") == "state") if trace else state
+            left = sent_messages(left, k).groupBy(F.col("dst").alias("id")).agg(merge(F.col("msg")).alias("msg"))
+            pending, _ = store.write(left, k, name="pending")
     finally:
         layout.release()
     converged = int(figures.get("n_active") or 0) == 0
@@ -195,7 +209,7 @@ def pregel(
     # A last round that received nothing repeats the one before it: the run
     # ended at the superstep before it, which sent no messages.
     last = k - 1 if converged and k > 0 else k
-    return PregelRun(spark, store, last, converged, state_cols, trace)
+    return PregelRun(spark, store, last, converged, state_cols, trace, pending)
 
 
 def aggregate_messages(graph: Graph, send: Column, merge: Callable[[Column], Column]) -> DataFrame:

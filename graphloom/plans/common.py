@@ -68,10 +68,13 @@ class Output:
             df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def lines(self, df: DataFrame, name: str, col: str = "line") -> None:
-        """Write one sentence per row as UTF-8 text; rows without one are skipped."""
-        if self._current(name) is None:
-            df.select(col).where(df[col].isNotNull()).write.mode("errorifexists").text(self._new(name))
+    def lines(self, df: DataFrame, name: str, col: str = "line") -> str:
+        """Write one line per row as UTF-8 text and return the folder; rows without one are skipped."""
+        path = self._current(name)
+        if path is None:
+            path = self._new(name)
+            df.select(col).where(df[col].isNotNull()).write.mode("errorifexists").text(path)
+        return path
 
 
 def output_dir(spark: SparkSession, job: str, out_dir: str | None, *inputs: DataFrame, **params) -> Output:

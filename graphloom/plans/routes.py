@@ -13,7 +13,9 @@ parameters, so a rerun after a stop resumes from the last completed round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.functions.columns import cost_line, max_value_line, path_line
@@ -26,6 +28,8 @@ from graphloom.sources import tables
 
 # The source place of the shortest-path jobs.
 SOURCE = 1
+# The hub junctions, where depots stand unless others are named.
+DEPOTS = range(1, 21)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -171,14 +175,19 @@ def places_below_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return below.join(labels, "id", "left").select("id", "label", "value")
 
 
+def _greater_value() -> Column:
+    """The sender's value, if it is greater than the receiver's or that has none."""
+    offer = F.col("src.value").isNotNull() & (F.col("dst.value").isNull() | (F.col("src.value") > F.col("dst.value")))
+    return F.when(offer, F.col("src.value"))
+
+
 def _traced_max_propagation(spark: SparkSession, data_dir: str):
     places, routes = _inputs(spark, data_dir)
     g = Graph(place_vertices(places, routes).select("id", "value"), routes.select("src", "dst"))
-    offer = F.col("src.value").isNotNull() & (F.col("dst.value").isNull() | (F.col("src.value") > F.col("dst.value")))
     return pregel(
         g,
         initial={"value": F.col("value")},
-        send=F.when(offer, F.col("src.value")),
+        send=_greater_value(),
         merge=F.max,
         update={"value": F.greatest(F.col("value"), F.col("msg"))},
         run_dir=run_dir(spark, "traced_max_propagation", places, routes),
@@ -220,11 +229,10 @@ def pregel_operator(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     places, routes = _inputs(spark, data_dir)
     g = Graph(place_vertices(places, routes).select("id", "value"), routes.select("src", "dst"))
-    offer = F.col("src.value").isNotNull() & (F.col("dst.value").isNull() | (F.col("src.value") > F.col("dst.value")))
     run = pregel(
         g,
         initial={"value": F.col("value"), "updated_in": F.lit(0)},
-        send=F.when(offer, F.col("src.value")),
+        send=_greater_value(),
         merge=F.max,
         update={"value": F.greatest(F.col("value"), F.col("msg")), "updated_in": superstep()},
         run_dir=run_dir(spark, "pregel_operator", places, routes),
@@ -343,6 +351,41 @@ def unreachable_places(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per place that place 1 reaches, how many others have it on their shortest path."""
+    places, routes = _inputs(spark, data_dir)
+    below = paths.subtree_sizes(_tree(spark, data_dir), run_dir=run_dir(spark, "delivery_bottlenecks", places, routes, source=SOURCE))
+    return below.join(_labels(spark, data_dir), "id", "left").select("id", "label", F.col("n_below").alias("n_through"))
+
+
+def depot_service_areas(spark: SparkSession, data_dir: str, depots: Sequence[int] = DEPOTS) -> DataFrame:
+    """Which of ``depots`` reaches each place at the least route cost, and that cost."""
+    places, routes = _inputs(spark, data_dir)
+    g = Graph(place_vertices(places, routes).select("id"), routes)
+    areas = paths.nearest_sources(g, depots, run_dir=run_dir(spark, "depot_service_areas", places, routes, depots=sorted(depots)))
+    return areas.select("id", F.col("source").alias("depot"), "dist")
+
+
+def pregel_round_limit(spark: SparkSession, data_dir: str, max_iter: int = 3) -> DataFrame:
+    """Place values after ``max_iter`` supersteps of max propagation, and what was still on its way.
+
+    ``pending`` is the largest message that the last superstep sent to the place; null if none.
+    """
+    places, routes = _inputs(spark, data_dir)
+    g = Graph(place_vertices(places, routes).select("id", "value"), routes.select("src", "dst").distinct())
+    run = pregel(
+        g,
+        initial={"value": F.col("value")},
+        send=_greater_value(),
+        merge=F.max,
+        update={"value": F.greatest(F.col("value"), F.col("msg"))},
+        max_iter=max_iter,
+        run_dir=run_dir(spark, "pregel_round_limit", places, routes, max_iter=max_iter),
+        keep_pending=True,
+    )
+    return run.vertices().join(run.pending, "id", "left").select("id", "value", F.col("msg").cast("int").alias("pending"))
+
+
 def _route_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     places, routes = _inputs(spark, data_dir)
     ids = places.select("id").distinct()

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from graphloom.graph import Graph, dedup_by_smallest, join_key, valid_edges
 from graphloom.operators import values
-from graphloom.operators.pagerank import pagerank, top_k
+from graphloom.operators.components import bow_tie
+from graphloom.operators.pagerank import pagerank, settling, top_k
 from graphloom.plans.common import output_dir, run_dir
 from graphloom.sources import lines, tables
 
@@ -199,3 +200,73 @@ def wiki_link_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_lines", "bad_page_lines", "pages", "link_lines", "bad_link_lines", "live_links",
         dangling.alias("dangling_links"), "self_links", "distinct_live_pairs", "sink_pages",
     )
+
+
+def wiki_bow_tie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each page lies around the core of the live links: ``(id, zone)``."""
+    pl, ll = _raw(spark, data_dir)
+    g = page_graph(spark, data_dir)
+    return bow_tie(Graph(g.vertices.select("id"), g.edges), run_dir=run_dir(spark, "wiki_bow_tie", pl, ll))
+
+
+def wiki_rank_round_choice(spark: SparkSession, data_dir: str, damping: float = 0.925, max_iter: int = 20) -> DataFrame:
+    """How far page ranks still move in each round, and when the top ten settles."""
+    pl, ll = _raw(spark, data_dir)
+    g = page_graph(spark, data_dir)
+    run = run_dir(spark, "wiki_rank_round_choice", pl, ll, damping=damping, max_iter=max_iter)
+    return settling(Graph(g.vertices.select("id"), g.edges), damping, max_iter, run_dir=run).withColumnRenamed("top_shared", "top10_shared")
+
+
+def _published(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, str]:
+    """Write the repaired page and link files, or find them; returns their folders."""
+    pl, ll = _raw(spark, data_dir)
+    out = output_dir(spark, "publish_clean_wiki_files", out_dir, pl, ll)
+    pages = out.table(lines.clean_page_lines(pl), "clean_pages")
+    line = F.concat_ws(lines.TAB, "id", "title").alias("line")
+    page_file = out.lines(pages.select(line), "pages")
+    links = lines.clean_link_lines(ll, pages).select(F.concat_ws(lines.TAB, "src", "dst").alias("line"))
+    return {"pages": page_file, "links": out.lines(links, "links")}
+
+
+def publish_clean_wiki_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish page and link files that ranking can read as they are; return their lines, read back.
+
+    Stray spaces, carriage returns and further fields are cleaned away, which rescues
+    the links that they would break. The files are folders of UTF-8 text,
+    ``<out_dir>/pages/<version>`` and ``<out_dir>/links/<version>``.
+    """
+    read = [lines.read_text_lines(spark, path).select(F.lit(name).alias("file"), "line") for name, path in _published(spark, data_dir, out_dir).items()]
+    return read[0].unionByName(read[1])
+
+
+def rank_page_files(
+    spark: SparkSession, page_file: str, link_file: str, damping: float = 0.925, max_iter: int = 20, run: str | None = None
+) -> DataFrame:
+    """``(id, title, pagerank)`` of the pages of a tab-separated page file, over the links of a link file.
+
+    Each is a text file or a folder of them. Pages and links are taken as in the other jobs.
+    """
+    pages = page_titles(lines.read_page_file(spark, page_file)).select("id", "title")
+    g = Graph(pages.select("id"), valid_edges(pages, lines.read_link_file(spark, link_file)))
+    return pagerank(g, damping, max_iter, run_dir=run, drop_dangling=False).join(pages, "id").select("id", "title", "pagerank")
+
+
+def wiki_rank_repair_effect(
+    spark: SparkSession, data_dir: str, page_file: str | None = None, link_file: str | None = None, damping: float = 0.925, max_iter: int = 20
+) -> DataFrame:
+    """Page ranks from the raw lines beside those from the repaired text files.
+
+    ``(id, title, rank_raw, rank_repaired)``; a rank is null where the id is no page. The
+    files are those that :func:`publish_clean_wiki_files` writes, unless others are named.
+    """
+    pl, ll = _raw(spark, data_dir)
+    g = page_graph(spark, data_dir)
+    files = _published(spark, data_dir)
+    page_file, link_file = page_file or files["pages"], link_file or files["links"]
+    read = [lines.read_text_lines(spark, path) for path in (page_file, link_file)]
+    run = run_dir(spark, "wiki_rank_repair_effect", pl, ll, *read, damping=damping, max_iter=max_iter)
+    raw = pagerank(Graph(g.vertices.select("id"), g.edges), damping, max_iter, f"{run}/raw", drop_dangling=False)
+    raw = raw.join(g.vertices, "id").select("id", F.col("title").alias("_title"), F.col("pagerank").alias("rank_raw"))
+    repaired = rank_page_files(spark, page_file, link_file, damping, max_iter, f"{run}/repaired")
+    both = raw.join(repaired.withColumnRenamed("pagerank", "rank_repaired"), "id", "full")
+    return both.select("id", F.coalesce("title", "_title").alias("title"), "rank_raw", "rank_repaired")

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphloom.graph import valid_edges
+
 TAB = "\t"
 
 
@@ -55,6 +57,28 @@ def parse_link_lines(lines: DataFrame) -> DataFrame:
     return split_lines(lines, "src", "dst")
 
 
+def cleaned(text: Column) -> Column:
+    """``text`` with every run of spaces, tabs and line ends as one space, and none at its ends."""
+    return F.btrim(F.regexp_replace(text, "[ \\t\\r\\n]+", " "), F.lit(" "))
+
+
+def clean_page_lines(lines: DataFrame) -> DataFrame:
+    """``(id, title)`` of page lines, both cleaned: one row per id that is not empty, with its smallest title."""
+    parsed = parse_page_lines(lines).select(cleaned(F.col("id")).alias("id"), cleaned(F.col("title")).alias("title"))
+    return parsed.where("id != ''").groupBy("id").agg(F.min("title").alias("title"))
+
+
+def clean_link_lines(lines: DataFrame, pages: DataFrame) -> DataFrame:
+    """``(src, dst)`` of link lines, both cleaned, where both are ids of ``pages``.
+
+    What follows a second tab is left out. Repeats are kept.
+    """
+    links = parse_link_lines(lines).select(
+        cleaned(F.col("src")).alias("src"), cleaned(before_first_tab(F.col("dst"))).alias("dst")
+    )
+    return valid_edges(pages, links)
+
+
 def quarantine(page_lines: DataFrame, link_lines: DataFrame) -> DataFrame:
     """Every line of either file that has no tab, tagged with its source."""
     return bad_lines(page_lines).select(F.lit("page_lines").alias("source"), "line").unionByName(
