@@ -17,8 +17,10 @@ keeps the token ids of the words it has seen and puts texts together from them.
 
 from __future__ import annotations
 
+import json
 import math
 import os
+import re
 import zlib
 
 import numpy as np
@@ -42,6 +44,33 @@ _LETTER = np.isin(np.arange(256), [*range(48, 58), *range(97, 123)])
 _SIGN = np.isin(np.arange(256), [c for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in "<|>"])
 
 
+#: Parts of a lower-case ASCII word that are tokenized each for itself.
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9\x09-\x0D\x20]+")
+#: Ends a part. No text holds it, as all letters are lower case.
+_END = "A"
+
+
+def _fast_words(path: str):
+    """A fast tokenizer for parts of lower-case ASCII words that each end in ``_END``.
+
+    Ids are in order of the merges, which is all that it needs. Returned with it is
+    whether each id ends a part.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        settings, byte = json.load(file), textbytes.byte_of_character()
+    special = {token["content"] for token in settings["added_tokens"]}
+    suffix, ranks = settings["model"]["end_of_word_suffix"], {}
+    for token, k in settings["model"]["vocab"].items():
+        if token not in special:
+            whole = token.removesuffix(suffix)
+            ranks[bytes(byte[c] for c in whole) + _END.encode() * (whole != token)] = k
+    ends = np.zeros(max(ranks.values()) + 1, dtype=bool)
+    ends[[k for token, k in ranks.items() if token.endswith(_END.encode())]] = True
+    return tiktoken.Encoding("words", pat_str=f"[^{_END}]*{_END}", mergeable_ranks=ranks, special_tokens={}), ends
+
+
 class WordTokenizer:
     """Token ids of whole texts, for lower-casing tokenizers that never join
     text across white space, nor letters and digits with other signs."""
@@ -53,6 +82,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.fast, self.ends = _fast_words(path)
         self._forget()
 
     def _forget(self) -> None:
@@ -61,13 +91,29 @@ class WordTokenizer:
         # Word 0 is the end of a text: the id 0 alone.
         self.starts, self.lengths, self.ids = np.zeros(1, dtype=np.int64), np.ones(1, dtype=np.int64), np.zeros(1, dtype=np.uint32)
 
+    def _tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and the ids of all."""
+        # Words with special tokens or other letters take the slow way.
+        plain = np.array([text.isascii() and "<|" not in text for text in texts])
+        parts = [_PARTS.findall(text) for text, fast in zip(texts, plain.tolist()) if fast]
+        fast = np.array(self.fast.encode_ordinary("".join(part + _END for word in parts for part in word)), dtype=np.uint32)
+        slow = [e.ids for e in self.tokenizer.encode_batch([t for t, fast in zip(texts, plain.tolist()) if not fast], add_special_tokens=False)]
+        # Ids up to the end of each word's last part.
+        ends = np.concatenate([[0], np.flatnonzero(self.ends[fast]) + 1])
+        lengths = np.zeros(len(texts), dtype=np.int64)
+        lengths[plain] = np.diff(ends[np.cumsum([0, *map(len, parts)])])
+        lengths[~plain] = [len(x) for x in slow]
+        ids = np.zeros(lengths.sum(), dtype=np.uint32)
+        from_fast = np.repeat(plain, lengths)
+        ids[from_fast], ids[~from_fast] = fast, np.fromiter((i for x in slow for i in x), dtype=np.uint32)
+        return lengths, ids
+
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        lengths = np.array([len(x) for x in found], dtype=np.int64)
-        words = len(self.lengths) + np.arange(len(found))
+        lengths, ids = self._tokens(texts)
+        words = len(self.lengths) + np.arange(len(texts))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), dtype=np.uint32, count=int(lengths.sum()))])
+        self.ids = np.concatenate([self.ids, ids])
         order = np.searchsorted(self.hashes, hashes)
         self.hashes, self.words = np.insert(self.hashes, order, hashes), np.insert(self.words, order, words)
 

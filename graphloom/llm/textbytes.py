@@ -48,6 +48,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def byte_of_character() -> dict[str, int]:
+    """The bytes that the characters of a byte-level vocabulary stand for.
+
+    Printable characters of Latin-1 stand for themselves, and the other bytes, in
+    order, are the characters from 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
 class _Powers:
     """Powers of the base and of its inverse, grown on demand."""
 

@@ -34,23 +34,13 @@ from graphloom.llm.groups import small_batches, sorted_groups
 from graphloom.llm.packing import tokenizer_file
 from graphloom.llm.perfect_hash import PerfectHash
 from graphloom.llm.store import saved
+from graphloom.llm.textbytes import byte_of_character
 
 #: Numbers in one block of a count vector, and vectors that are summed at once.
 BLOCK, FAN = 16_384, 64
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
-def _byte_of_character() -> dict[str, int]:
-    """The bytes that the characters of a byte-level vocabulary stand for.
-
-    Printable characters of Latin-1 stand for themselves, and the other bytes, in
-    order, are the characters from 256 on.
-    """
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 #: How byte-level tokenizers split text before they merge bytes.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -61,7 +51,7 @@ def _byte_level(path: str):
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
-        settings, byte = json.load(file), _byte_of_character()
+        settings, byte = json.load(file), byte_of_character()
     tokens = {k: token for token, k in settings["model"]["vocab"].items()}
     found = [bytes(byte[c] for c in tokens.get(k, "")) for k in range(max(tokens) + 1)]
     # Ids are in order of the merges, which is all that the other library needs; it is several times faster.
