@@ -102,8 +102,10 @@ def matching_blocks(blocks: DataFrame, templates: dict[str, str], share: float)
         # and only the first word that both have needs to be looked at.
         & (F.least(F.size("template") - F.col("place"), F.size("_ordered") - F.col("_at")) >= F.col("need"))
     )
-    common = F.size(F.array_intersect("template", "_ordered"))
-    return met.where(common >= F.col("need")).select(*blocks.columns, "label", (common / F.size("template")).alias("containment"))
+    shared = F.array_intersect("_ordered", "template")
+    common = F.size(shared)
+    # A pair that meets by several words counts at the first of them.
+    return met.where((common >= F.col("need")) & (shared[0] == F.col("word"))).select(*blocks.columns, "label", (common / F.size("template")).alias("containment"))
 
 
 def template_windows(text: Column, templates: dict[str, str], share: float) -> Column:

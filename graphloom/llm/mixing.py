@@ -154,28 +154,30 @@ def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sources weigh 5, 2 and 1 in turn and share one and a half times all words;
     none is read more than twice. Returns ``doc_id, size, source_size, target``
-    (of its source) and ``taken``.
+    (of its source), ``taken``, and ``first_slot``, the first place of the document in
+    the mix (null if it has none).
     """
     mix, docs = mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"), WEIGHTS)
-    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     return docs.join(taken, "row", "left").select(
-        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"
     )
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents as often as the mix has them, all columns kept.
+    """The documents as often as the mix has them, all columns kept, in the order of the mix.
 
     A document of which a reading takes half or more is in the result once for
-    that reading. One without words takes no room in the mix and stays once.
-    Documents that share an id, or have none, are counted as one and stay or
-    leave together.
+    that reading, at the slot where it begins. One without words takes no room in the
+    mix and stays once, before all others. Documents that share an id, or have none,
+    are counted as one and stay or leave together.
     """
     mix, sizes = mix_sources(docs, WEIGHTS)
-    sizes = sizes.groupBy(F.col("id").alias("_id")).agg(F.sum("size").alias("_size"))
-    read = mix.groupBy("id", "repeat").agg(F.sum("words").alias("words"))
-    read = read.join(sizes, read["id"].eqNullSafe(sizes["_id"])).where(F.col("words") * 2 >= F.col("_size"))
-    times = read.groupBy("_id").agg(F.count("*").cast("int").alias("_times"))
-    times = times.union(sizes.where("_size = 0").select("_id", F.lit(1)))
-    met = docs.join(times, docs["doc_id"].eqNullSafe(times["_id"]))
-    return met.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[met[c] for c in docs.columns])
+    sizes = sizes.groupBy("id").agg(F.sum("size").alias("size"))
+    read = mix.groupBy(F.col("id").alias("read_id"), "repeat").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
+    read = read.join(sizes, F.col("read_id").eqNullSafe(F.col("id"))).where("words * 2 >= size")
+    places = saved(read.select("id", "slot").union(sizes.where("size = 0").select("id", F.lit(-1))), "mix-places")
+    # Columns of ``docs`` can have any names, so both sides are named.
+    met = docs.join(places, docs["doc_id"].eqNullSafe(places["id"]))
+    order = [places["slot"], F.xxhash64(places["id"])]
+    return met.repartitionByRange(*order).sortWithinPartitions(*order).select(*[docs[c] for c in docs.columns])

@@ -29,20 +29,18 @@ SHARD, BLOCK = 20_000, 1000
 _PROBES = 8
 
 
-def best_in_shard(query: np.ndarray, postings: np.ndarray, low: np.ndarray, high: np.ndarray, k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
+def best_in_shard(query: np.ndarray, postings: np.ndarray, low: np.ndarray, high: np.ndarray, k: int, own: slice) -> tuple[np.ndarray, np.ndarray]:
     """Rows of the ``k`` best scores of ``query`` and all ties, and the scores.
 
     ``postings`` has one row per dimension, ``low`` and ``high`` its least and
-    greatest component. ``own`` is the place of the query itself, or -1.
+    greatest component. ``own`` are the places of rows with the query's own id.
     """
     bounds = np.maximum(query * low, query * high)
     spread = bounds - np.minimum(query * low, query * high)
     order = np.argsort(-spread, kind="stable")
     # What all later dimensions can add at most.
     rest = np.append(np.cumsum(bounds[order][::-1])[::-1], 0)
-    rows = np.arange(postings.shape[1])
-    if own >= 0:
-        rows = np.delete(rows, own)
+    rows = np.delete(np.arange(postings.shape[1]), own)
     if len(rows) > k:
         essential = order[:_PROBES]
         partial = query[essential] @ postings[essential]
@@ -75,7 +73,8 @@ def top_products(
     Queries are the rows for which ``is_query`` holds, candidates all rows but
     the query's own id. Ties go to the smaller id. Vectors that are null or
     empty, or hold a null or a component that is not finite, take no part, nor do
-    rows with a null id. A shorter vector counts as if filled up with zeros.
+    rows with a null id. A shorter vector counts as if filled up with zeros. Rows that
+    repeat an id are each a candidate, never for each other, and one of them asks.
     """
     finite = F.forall(vector_col, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     whole = vectors.where(F.col(vector_col).isNotNull() & (F.size(vector_col) > 0) & finite & F.col(id_col).isNotNull())
@@ -105,6 +104,7 @@ def top_products(
         matrix = np.zeros((len(ids), sizes.max()))
         matrix[np.arange(matrix.shape[1])[None, :] < sizes[:, None]] = lists.flatten().to_numpy()
         rows, queries = np.flatnonzero(~asks), np.flatnonzero(asks)
+        queries = queries[np.unique(ids[queries], return_index=True)[1]]
         if not len(rows) or not len(queries):
             return None
         if np.abs(matrix).max() ** 2 * matrix.shape[1] >= 2**53:
@@ -115,8 +115,7 @@ def top_products(
         low, high = postings.min(axis=1), postings.max(axis=1)
         out = []
         for q in queries:
-            at = np.searchsorted(names, ids[q])
-            own = at if at < len(names) and names[at] == ids[q] else -1
+            own = slice(np.searchsorted(names, ids[q]), np.searchsorted(names, ids[q], side="right"))
             found, scores = best_in_shard(matrix[q], postings, low, high, k, own)
             # Rows are in order of their ids, so a stable sort leaves ties right.
             best = np.argsort(-scores, kind="stable")[:k]

@@ -165,7 +165,9 @@ def fit_chain(
     ``sample_rows`` bounds the training rows. Rows with a null id or label are
     left out. With no usable row, every text gets a probability of one half.
     """
-    given = labels.where(F.col(id_col).isNotNull())
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    # Only labels that have a document count towards the limit.
+    given = labels.join(texts.select(F.col("_id").alias(id_col)), id_col, "left_semi")
     for name in order:
         given = given.where(F.col(name).isNotNull())
     chosen = (
@@ -173,7 +175,6 @@ def fit_chain(
         .orderBy(F.xxhash64("_id"), "_id", *[f"_y{k}" for k in range(len(order))])
         .limit(sample_rows)
     )
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     # The chosen rows are at most sample_rows pairs of numbers: safe to broadcast.
     found = texts.join(F.broadcast(chosen), "_id").select("_id", "_text", *[f"_y{k}" for k in range(len(order))])
     schema = "_id string, _features array<int>, " + ", ".join(f"_y{k} double" for k in range(len(order)))

@@ -73,11 +73,12 @@ def url_verdicts(urls: DataFrame, rules: DataFrame, ties: DataFrame, url_col: st
         .join(aliases, "_url", "left")
         .select("_url", "rule", F.coalesce("allow", "allow_any", F.lit(True)).alias("allow"))
     )
-    met = urls.select(*own).join(judged, F.col(url_col) == F.col("_url"), "left")
+    # Columns of ``urls`` can have any names, so both sides are named.
+    met = urls.join(judged, urls[url_col] == judged["_url"], "left")
     return met.select(
-        *own,
-        url_host(F.col(url_col)).alias("host"),
-        url_path(F.col(url_col)).alias("path"),
-        "rule",
-        F.when(F.coalesce("allow", F.lit(True)), "allow").otherwise("block").alias("verdict"),
+        *[urls[c] for c in own],
+        url_host(urls[url_col]).alias("host"),
+        url_path(urls[url_col]).alias("path"),
+        judged["rule"],
+        F.when(F.coalesce(judged["allow"], F.lit(True)), "allow").otherwise("block").alias("verdict"),
     )

@@ -285,6 +285,31 @@ def test_top_products(spark):
     assert top_products.top_products(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_vectors_are_not_their_own_match(spark):
+    rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0])]
+    found = top_products.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, scale=1)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 2), (0, 2, 1, 1)]
+
+
+def test_columns_of_any_name(spark):
+    """Columns that the operators also use inside keep their values."""
+    names = ["id", "slot", "size", "read_id", "repeat", "row"]
+    docs = spark.createDataFrame([(1, "a b", "s", *names), (2, None, "s", *names)], ["doc_id", "text", "source", *names])
+    mixed = mixing.mixed_documents(spark, docs, "")
+    assert mixed.columns == docs.columns and {tuple(r)[3:] for r in mixed.collect()} == {tuple(names)}
+    names = ["allow", "_url", "component", "best"]
+    urls = spark.createDataFrame([("http://a.net/", *names)], ["url", *names])
+    rules = spark.createDataFrame([("net", "/", "block")], "host string, path string, verdict string")
+    judged = url_filter.url_verdicts(urls, rules, spark.createDataFrame([], "source string, target string")).first()
+    assert tuple(judged) == ("http://a.net/", *names, "a.net", "/", "net/", "block")
+
+
+def test_labels_without_a_document_do_not_fill_the_sample(spark):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+    labels = spark.range(5000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"))
+    assert toxicity.fit_chain(docs, labels, ["toxic"], sample_rows=50).negatives == 25
+
+
 def test_licences(spark, empty):
     texts = ["Under the MIT-License, or mit license; the commit license.", "Licensed under the Apache License, Version 2.0", None, "", "released the license under mit\nGNU general public"]
     found = {r["id"]: r for r in licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
@@ -315,7 +340,7 @@ def test_containment_join_finds_every_block(spark):
     blocks = [(k, rng.sample(vocabulary, rng.randrange(1, 12))) for k in range(300)]
     found = licenses.matching_blocks(spark.createDataFrame(blocks, "id int, words array<string>"), templates, 0.7)
     want = {(k, label) for (k, b), (t, label) in itertools.product(blocks, templates.items()) if len(set(b) & set(t.split())) >= 0.7 * len(t.split())}
-    assert {(r["id"], r["label"]) for r in found.collect()} == want
+    assert sorted((r["id"], r["label"]) for r in found.collect()) == sorted(want)
 
 
 def test_url_verdicts(spark):
