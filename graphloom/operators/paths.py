@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 from graphloom import workspace
-from graphloom.graph import Graph, join_key
+from graphloom.graph import Graph, edge_only_ids, join_key
 from graphloom.operators import chains
 from graphloom.operators.layout import build_layout
 from graphloom.operators.propagate import propagate
@@ -155,14 +155,16 @@ def hop_limited_costs(
     """``(id, dist)``: least total weight over walks of at most ``max_hops`` edges.
 
     This is exactly ``max_hops`` synchronous relaxation rounds, so negative
-    cycles only make the costs smaller and never cause a failure.
+    cycles only make the costs smaller and never cause a failure. Ids that only edges
+    have take part, too.
     """
     spark = graph.vertices.sparkSession
     store = RoundStore(spark, run_dir or workspace.job_dir(spark, "hop_limited_costs"))
     layout, wtype = _weighted_layout(spark, graph, weight, store)
     try:
         is_source = F.col("id") == F.lit(source)
-        start = graph.vertices.select(
+        ids = graph.vertices.select("id")
+        start = ids.unionByName(edge_only_ids(ids, layout.edges)).select(
             "id", F.when(is_source, F.lit(0).cast(wtype)).alias("val"), F.coalesce(is_source, F.lit(False)).alias("active")
         )
         run = propagate(

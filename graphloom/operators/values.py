@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom import workspace
-from graphloom.graph import Graph
+from graphloom.graph import Graph, join_key
 from graphloom.operators import chains
 from graphloom.rounds import RoundStore
 
@@ -79,7 +79,7 @@ def max_offers(graph: Graph, value: str = "value") -> DataFrame:
     v = graph.vertices.select("id", F.col(value).alias("_val"))
     incoming = (
         graph.edges.select("src", "dst")
-        .join(v.withColumnRenamed("id", "src"), "src")
+        .join(v.withColumnRenamed("id", "_src"), join_key("src") == join_key("_src"))
         .where(F.col("_val").isNotNull())
         .groupBy("dst")
         .agg(F.max("_val").alias("offer"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.functions.columns import cost_line, max_value_line, path_line
-from graphloom.graph import Graph, dedup_by_smallest, edge_only_ids
+from graphloom.graph import Graph, dedup_by_smallest, edge_only_ids, join_key
 from graphloom.operators import paths, values
 from graphloom.operators.pagerank import pagerank, top_k
 from graphloom.operators.pregel import pregel, superstep
@@ -77,9 +77,10 @@ def route_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route whose ends both have a places row, with both ends' properties."""
     places, routes = _inputs(spark, data_dir)
     v = dedup_by_smallest(places, "id", ["label", "value"])
-    s = v.select(F.col("id").alias("src"), F.col("label").alias("src_label"), F.col("value").alias("src_value"))
-    d = v.select(F.col("id").alias("dst"), F.col("label").alias("dst_label"), F.col("value").alias("dst_value"))
-    return routes.join(s, "src").join(d, "dst").select(
+    s = v.select(F.col("id").alias("_s"), F.col("label").alias("src_label"), F.col("value").alias("src_value"))
+    d = v.select(F.col("id").alias("_d"), F.col("label").alias("dst_label"), F.col("value").alias("dst_value"))
+    met = routes.join(d, join_key("dst") == join_key("_d")).join(s, join_key("src") == join_key("_s"))
+    return met.select(
         "src", "dst", "weight", "src_label", "src_value", "dst_label", "dst_value"
     )
 

@@ -32,10 +32,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of ``<name>.parquet`` files."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    found = spark.read.parquet(path)
+    if name not in SCHEMAS:
+        return found
+    missing = {column.split()[0] for column in SCHEMAS[name].split(", ")} - set(found.columns)
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def places(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,6 +138,11 @@ def test_hop_limit_counts_edges_and_ignores_negative_cycles(spark):
     assert rows(paths.hop_limited_costs(g, 1, 2), "id", "dist") == {(1, -4), (2, 1), (3, 2), (4, None)}
 
 
+def test_hop_limit_counts_ids_that_only_edges_have(spark):
+    g = graph(spark, [(1, 0), (2, 0)], [(1, 3, 1), (3, 2, 1)])
+    assert rows(paths.hop_limited_costs(g, 1, 3), "id", "dist") == {(1, 0), (2, 2), (3, 1)}
+
+
 def test_bfs_hops(spark):
     g = graph(spark, [(i, 0) for i in range(1, 6)], [(1, 2, 9), (2, 3, 9), (1, 3, 9), (3, 4, 9)])
     assert rows(values.bfs_hops(g, 1), "id", "hops") == {(1, 0), (2, 1), (3, 1), (4, 2), (5, None)}
@@ -242,6 +247,11 @@ def test_edges_of_a_hub_are_split_among_tasks(spark):
         assert pairs.agg(F.sum("count")).first()[0] == edges.where("dst < 2000").count()
         pairs.collect()
         assert "skew=true" in pairs._jdf.queryExecution().executedPlan().toString()
+        # The same hub at the other end, where it offers its value.
+        offering = Graph(vertices.distinct().withColumn("value", F.col("id")), edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        offers = values.max_offers(offering)
+        assert offers.collect()
+        assert "skew=true" in offers._jdf.queryExecution().executedPlan().toString()
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from graphloom.sources import lines
+from graphloom.sources import lines, tables
 
 
 def parsed(spark, raw):
@@ -36,3 +36,9 @@ def test_text_files_round_trip(spark, tmp_path):
 def test_link_split(spark, raw, src, dst):
     df = spark.createDataFrame([(raw,)], "line string")
     assert [tuple(r) for r in lines.parse_link_lines(df).collect()] == [(src, dst)]
+
+
+def test_a_table_without_a_declared_column_is_refused(spark, tmp_path):
+    spark.createDataFrame([(1,)], "id long").write.parquet(f"{tmp_path}/places.parquet")
+    with pytest.raises(ValueError, match="label, value"):
+        tables.places(spark, str(tmp_path))
