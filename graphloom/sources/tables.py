@@ -1,4 +1,4 @@
-"""Typed table sources: the vertex and edge tables of the three graphs.
+"""Typed table sources: the vertex and edge tables of the three graphs, and the redirect log.
 
 Each table is read with its declared schema, so a file whose columns drift is
 rejected at read time rather than silently re-typed. Only the columns a query
@@ -15,6 +15,8 @@ ROUTES = "src bigint, dst bigint, weight int"
 PEOPLE = "id string, name string, age int"
 RELATIONSHIPS = "src string, dst string, relationship string"
 LINES = "line string"
+REDIRECTS = "source_url string, target_url string, status int"
+URL_RULES = "prefix string, action string"
 
 SCHEMAS = {
     "places": PLACES,
@@ -23,6 +25,8 @@ SCHEMAS = {
     "relationships": RELATIONSHIPS,
     "page_lines": LINES,
     "link_lines": LINES,
+    "redirects": REDIRECTS,
+    "url_rules": URL_RULES,
 }
 
 
@@ -64,3 +68,11 @@ def page_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "link_lines")
+
+
+def redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "redirects")
+
+
+def url_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "url_rules")
