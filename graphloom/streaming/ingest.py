@@ -6,17 +6,17 @@ folder, so after a stop it restarts from the first micro-batch it had not
 committed.
 
 Sinks use ``foreachBatch`` and write each micro-batch to a folder of its own,
-``batch_id=<n>/attempt=<a>``. A batch replayed after a failure holds the same
+``batch_id=<n>/attempt=<a>``, but for the page table. A batch replayed after a failure holds the same
 rows, so readers take one complete attempt per batch: no row is lost or
 counted twice, and nothing already written is overwritten or removed.
 
 * :func:`ingest_link_lines` appends parsed links to an edge table and lines
   without a tab to a quarantine table.
-* :func:`ingest_page_lines` quarantines bad lines and upserts pages keyed by
-  id. Each batch contributes ``(id, smallest title, line count)``; the page
-  table is the per-id fold of those rows (smallest title, summed count),
-  which is the same whatever the arrival order or batching.
-  :func:`compact_page_table` folds them into one snapshot.
+* :func:`ingest_page_lines` quarantines bad lines and upserts pages into a
+  :class:`~graphloom.streaming.keyed.KeyedTable`, which stores one row per id.
+  Each batch contributes ``(id, smallest title, line count)``; merging keeps the
+  smallest title and adds the counts, so the table is the same whatever the
+  arrival order or batching. :func:`compact_page_table` copies it to a folder.
 * :func:`stream_out_degrees` keeps a running link count per source page in
   the stream's state store and writes the changed counts of each batch;
   the count table keeps each page's latest count.
@@ -32,10 +32,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from graphloom.plans.common import library_digest
 from graphloom.sources import lines, tables
+from graphloom.streaming.keyed import KeyedTable
 from graphloom import workspace
 
 LINK_SCHEMA = "src string, dst string"
-PAGE_DELTA_SCHEMA = "id string, title string, n_lines long"
+PAGE_SCHEMA = "id string, title string, n_lines long"
 BAD_SCHEMA = "line string"
 COUNT_SCHEMA = "src string, n_links long"
 
@@ -96,21 +97,27 @@ def ingest_link_lines(
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _page_table(spark: SparkSession, table_dir: str, buckets: int = 64) -> KeyedTable:
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(F.min("title").alias("title"), F.sum("n_lines").alias("n_lines"))
+
+    return KeyedTable(spark, table_dir, PAGE_SCHEMA, "id", fold, buckets)
+
+
 def ingest_page_lines(
-    lines_stream: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str, available_now: bool = True
+    lines_stream: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str, available_now: bool = True, buckets: int = 64
 ) -> StreamingQuery:
-    """Start a query upserting pages into ``table_dir`` and quarantining bad lines."""
+    """Start a query upserting pages into ``table_dir`` and quarantining bad lines.
+
+    A new table is spread over ``buckets``; a batch rewrites those that hold its ids.
+    """
+    table = _page_table(lines_stream.sparkSession, table_dir, buckets)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             _write_batch(lines.bad_lines(batch), quarantine_dir, batch_id)
-            delta = (
-                lines.parse_page_lines(batch)
-                .groupBy("id")
-                .agg(F.min("title").alias("title"), F.count(F.lit(1)).alias("n_lines"))
-            )
-            _write_batch(delta, table_dir, batch_id)
+            table.merge(lines.parse_page_lines(batch).withColumn("n_lines", F.lit(1).cast("long")), batch_id)
         finally:
             batch.unpersist()
 
@@ -141,15 +148,11 @@ def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
 
 def read_page_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The page table keyed by id: ``(id, title, n_lines)``."""
-    return (
-        _read_batches(spark, table_dir, PAGE_DELTA_SCHEMA)
-        .groupBy("id")
-        .agg(F.min("title").alias("title"), F.sum("n_lines").alias("n_lines"))
-    )
+    return _page_table(spark, table_dir).read()
 
 
 def compact_page_table(spark: SparkSession, table_dir: str, snapshot_dir: str) -> DataFrame:
-    """Fold the page table into a new snapshot folder and return it."""
+    """Copy the page table to a new snapshot folder and return it."""
     read_page_table(spark, table_dir).write.mode("errorifexists").parquet(snapshot_dir)
     return spark.read.parquet(snapshot_dir)
 

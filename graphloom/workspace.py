@@ -92,6 +92,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a text file that readers see whole or not at all; one that is already there stays."""
+    draft = f"{path}.{uuid.uuid4().hex[:12]}.tmp"
+    write_text(spark, draft, text)
+    fs, p = _fs(spark, path)
+    if fs.exists(p) or not fs.rename(_fs(spark, draft)[1], p):
+        remove(spark, draft)
+        if not fs.exists(p):
+            raise OSError(f"could not write {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm

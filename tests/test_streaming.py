@@ -2,7 +2,11 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from graphloom.streaming import ingest
+from graphloom.streaming.keyed import KeyedTable
 
 LINK_BATCHES = [
     ["1\t2", "1\t3", "bad line", "2\t3\textra", "1\t2"],
@@ -61,6 +65,36 @@ def test_page_upsert_is_order_free(spark, tmp_path):
         assert {tuple(r) for r in snap.collect()} == expected
 
 
+def test_keyed_table_stores_one_row_per_key(spark, tmp_path):
+    """Replayed batches change nothing, cut-off merges are not seen, and old buckets go."""
+    def fold(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "k string, n long")
+
+    def stored():
+        return sorted((tuple(r) for r in table.read().collect()), key=str)
+
+    root = str(tmp_path / "table")
+    table = KeyedTable(spark, root, "k string, n long", "k", fold, buckets=3)
+    assert stored() == []
+    table.merge(rows(("a", 1), ("b", 1), ("a", 2)), 0)
+    table.merge(rows(("a", 9)), 0)
+    assert stored() == [("a", 3), ("b", 1)]
+    rows(("a", 100)).write.parquet(f"{root}/data/batch=1-cut/bucket=0")  # no version names it
+    restarted = KeyedTable(spark, root, "k string, n long", "k", fold, buckets=7)
+    for batch in range(1, 5):
+        restarted.merge(rows(("a", 1), (None, 1)), batch)
+    restarted.merge(spark.createDataFrame([], "k string, n long"), 5)
+    assert stored() == [("a", 7), ("b", 1), (None, 4)]
+    assert len(list((tmp_path / "table" / "versions").glob("*.json"))) == 3
+    left = [p for p in (tmp_path / "table" / "data").glob("batch=*/bucket=*") if "=1-cut" not in str(p)]
+    assert len(left) <= 3 * 3
+    with pytest.raises(ValueError, match="comes after"):
+        restarted.merge(rows(("a", 1)), -1)
+
+
 def test_running_out_degree(spark, tmp_path):
     root = str(tmp_path)
     for i, batch in enumerate(LINK_BATCHES):
