@@ -144,6 +144,20 @@ def shortest_path_tree(
     return out
 
 
+def tree_of_hops(hops: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, hops, pred)``: the breadth-first tree that fits ``(id, hops)``.
+
+    ``pred`` is the smallest id one hop nearer with an edge to the vertex; null for
+    the source and for vertices with null ``hops``.
+    """
+    nearer = hops.where(F.col("hops").isNotNull()).select(F.col("id").alias("_src"), (F.col("hops") + 1).alias("_hops"))
+    offers = edges.select("src", "dst").join(nearer, join_key("src") == join_key("_src"))
+    # Of all that offer the fewest hops, the smallest id; a farther one never wins.
+    first = offers.groupBy(F.col("dst").alias("_dst")).agg(F.min(F.struct("_hops", "src")).alias("_best"))
+    is_next = F.col("_best._hops") == F.col("hops")
+    return hops.join(first, F.col("id") == F.col("_dst"), "left").select("id", "hops", F.when(is_next, F.col("_best.src")).alias("pred"))
+
+
 def shortest_costs(graph: Graph, source, weight: str = "weight", run_dir: str | None = None) -> DataFrame:
     """``(id, dist)``: least total weight from ``source``; null if unreachable."""
     return shortest_path_tree(graph, source, weight, run_dir).select("id", "dist")

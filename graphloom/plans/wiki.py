@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.graph import Graph, dedup_by_smallest, join_key, valid_edges
-from graphloom.operators import values
+from graphloom.operators import paths, values
 from graphloom.operators.components import bow_tie
 from graphloom.operators.pagerank import pagerank, settling, top_k
 from graphloom.plans.common import output_dir, run_dir
@@ -165,6 +165,23 @@ def wiki_hops_from_page(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def wiki_title_lookup_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click paths from the most-linked page to every page, as page titles: ``(id, hops, pred, path)``.
+
+    ``pred`` is the page clicked just before, the smallest id of several. All but ``id``
+    are null for pages that no click path reaches.
+    """
+    pl, ll = _raw(spark, data_dir)
+    g = page_graph(spark, data_dir)
+    out = output_dir(spark, "wiki_title_lookup_paths", None, pl, ll)
+    tree = out.table(paths.tree_of_hops(wiki_hops_from_page(spark, data_dir), g.edges), "tree")
+    titles = g.vertices.select("id", F.col("title").alias("label"))
+    found = paths.reconstruct_paths(
+        tree.withColumnRenamed("hops", "dist"), titles, run_dir=run_dir(spark, "wiki_title_paths", pl, ll)
+    )
+    return tree.join(found.select("id", F.col("path_labels").alias("path")), "id")
+
+
 def wiki_link_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of counts describing the page and link files before ranking."""
     pl, ll = _raw(spark, data_dir)

@@ -184,3 +184,27 @@ def test_clean_files_and_their_ranks(spark, data_root, tmp_path):
     assert all(r["rank_repaired"] == pytest.approx(repaired[k]) for k, r in effect.items() if k in pages)
     raw = {r["id"] for r in wiki.wiki_page_titles(spark, data).collect()}
     assert {k for k, r in effect.items() if r["rank_raw"] is not None} == raw
+
+
+def test_title_lookup_paths(spark, data_root):
+    data = f"{data_root}/odd"
+    titles = {r["id"]: r["title"] for r in wiki.wiki_page_titles(spark, data).collect()}
+    onward, n_in = collections.defaultdict(set), collections.Counter()
+    for r in wiki.wiki_live_links(spark, data).collect():
+        onward[r["src"]].add(r["dst"])
+        n_in[r["dst"]] += 1
+    source = min(n_in, key=lambda v: (-n_in[v], v))
+    expected = {source: (0, None, [titles[source]])}
+    nearest = [source]
+    while nearest:
+        found = {}
+        for u in sorted(nearest):
+            for v in onward[u] - expected.keys():
+                found.setdefault(v, (expected[u][0] + 1, u, expected[u][2] + [titles[v]]))
+        expected |= found
+        nearest = list(found)
+    rows = wiki.wiki_title_lookup_paths(spark, data)
+    assert rows.columns == ["id", "hops", "pred", "path"]
+    rows = rows.collect()
+    assert len(rows) == len(titles)
+    assert {r[0]: tuple(r[1:]) for r in rows} == {v: expected.get(v, (None, None, None)) for v in titles}
