@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 from graphloom.llm import textbytes
 
 BITS = 20
+#: Bytes of text whose words are hashed at a time; each needs about a hundred bytes of memory.
+CHUNK = 500_000
 #: The parts of each size are one 2**-n of the lexicon each.
 _SIZES = (5, 7, 9, 11)
 _PARTS = 32
@@ -45,7 +47,7 @@ _DIGITS = np.frombuffer(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqr
 
 def _terms(column: pa.Array):
     """For each chunk of texts, its distinct (text, place of a word) pairs in order."""
-    for chunk in textbytes.chunks(column, lower=True):
+    for chunk in textbytes.chunks(column, lower=True, size=CHUNK):
         starts, ends, firsts = chunk.words(textbytes.WORD)
         place = (chunk.hashes(starts, ends) >> np.uint64(64 - BITS)).astype(np.int64)
         text = np.repeat(np.arange(len(chunk), dtype=np.int64), np.diff(firsts))

@@ -22,6 +22,7 @@ import math
 import os
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ from graphloom.llm.store import saved
 
 #: Pieces that one part of the numbering has on average.
 PART = 5_000
-
+#: Bytes of text that are tokenized at a time; each needs about a hundred bytes of memory.
+CHUNK = 500_000
 
 #: Capital ASCII letters in lower case, which changes no id of a lower-casing tokenizer.
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -155,6 +157,11 @@ class WordTokenizer:
         return ids, begins[firsts + np.arange(len(firsts))]
 
 
+def text_chunks(column: pa.Array) -> Iterator[textbytes.Chunk]:
+    """The texts of a column, as many at a time as are tokenized together."""
+    return textbytes.chunks(column, size=CHUNK)
+
+
 _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
@@ -172,7 +179,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, id_col: str, text
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             _TOKENIZERS[tokenizer] = WordTokenizer(tokenizer)
         for batch in batches:
-            for chunk in textbytes.chunks(batch.column(1)):
+            for chunk in text_chunks(batch.column(1)):
                 ids, begins = _TOKENIZERS[tokenizer].encode(chunk)
                 sizes = np.diff(begins)
                 pieces = -(-sizes // length)

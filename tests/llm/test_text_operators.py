@@ -9,9 +9,11 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -365,3 +367,17 @@ def test_url_verdicts_from_aliases_outside_the_table(spark):
     assert {r["url"]: (r["rule"], r["verdict"]) for r in found} == {
         urls[0]: (None, "block"), urls[1]: (None, "block"), urls[2]: ("c.org/", "block"), urls[3]: (None, "allow"),
     }
+
+
+def test_memory_of_text_work_does_not_follow_the_batch():
+    # Made-up texts of 4 MB in one batch.
+    texts = pa.array([" ".join(f"w{(k * 7919 + i * 31) % 5021}" for i in range(350)) for k in range(2000)])
+    assert texts.nbytes > 4_000_000
+    lexicon = np.ones(1 << fingerprints.BITS, dtype=bool)
+    tokenizer = packing.WordTokenizer(packing.tokenizer_file())
+    for work in (lambda: fingerprints._fingerprints(texts, lexicon), lambda: [tokenizer.encode(chunk) and None for chunk in packing.text_chunks(texts)]):
+        tracemalloc.start()
+        work()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 45_000_000
