@@ -85,3 +85,10 @@ def test_wiki_bow_tie(spark, data_root):
     _, zone = zones_by_force([r["id"] for r in g.vertices.collect()], [tuple(r) for r in g.edges.collect()])
     found = {r["id"]: r["zone"] for r in wiki.wiki_bow_tie(spark, data).collect()}
     assert len(set(found.values())) > 2 and found == zone
+
+
+def test_the_largest_component_needs_no_colours(spark, tmp_path):
+    ring, tail = [(k, (k + 1) % 30) for k in range(30)], [(k, k + 1) for k in range(29, 33)]
+    found = strong_components(graph_of(spark, list(range(34)), ring + [(b, a) for a, b in ring] + tail), str(tmp_path))
+    assert {r["id"]: r["component"] for r in found.collect()} == {k: k if k > 29 else 0 for k in range(34)}
+    assert not (tmp_path / "colours").exists()
