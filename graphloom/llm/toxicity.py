@@ -12,11 +12,13 @@ recognise inflected and compound forms of a stem that it saw in other words.
 
 Training takes at most ``sample_rows`` labelled documents, chosen by a hash of
 their id; this bound also fixes the driver's memory. Scoring runs over whole
-texts in Arrow batches, beside Spark's own partitions.
+texts in Arrow batches, beside Spark's own partitions. Both work on ``CHUNK_BYTES`` of
+text at a time, since the arrays of features take many times the size of their text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from graphloom.llm import textbytes
 
 BITS = 18
+CHUNK_BYTES = 500_000
 _BEGINNINGS = (4, 5)
 #: Texts of either class that every feature is taken to have had besides those seen.
 SMOOTH = 10
@@ -34,23 +37,30 @@ SMOOTH = 10
 CUT = 1.5
 
 
+def chunk_features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct features of some consecutive texts at a time, and where each text's begin."""
+    # Lower-casing copies the texts, so a large batch is cut before that.
+    for start in range(0, len(column), 1000):
+        for chunk in textbytes.chunks(column.slice(start, 1000), lower=True, size=CHUNK_BYTES):
+            starts, ends, firsts = chunk.words(textbytes.WORD)
+            text = np.repeat(np.arange(len(chunk), dtype=np.int64), np.diff(firsts)) << BITS
+            parts = [text | _place(chunk.hashes(starts, ends))]
+            for n in _BEGINNINGS:
+                longer = ends - starts > n
+                begin = starts[longer]
+                parts.append(text[longer] | _place(chunk.hashes(begin, begin + n) + np.uint64(n)))
+            keys = np.unique(np.concatenate(parts))
+            counts = np.bincount(keys >> BITS, minlength=len(chunk))
+            yield (keys & ((1 << BITS) - 1)).astype(np.int32), np.concatenate([[0], np.cumsum(counts)])
+
+
 def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text, and where each text's begin."""
-    features, counts = [], []
-    for chunk in textbytes.chunks(column, lower=True):
-        starts, ends, firsts = chunk.words(textbytes.WORD)
-        text = np.repeat(np.arange(len(chunk), dtype=np.int64), np.diff(firsts)) << BITS
-        parts = [text | _place(chunk.hashes(starts, ends))]
-        for n in _BEGINNINGS:
-            longer = ends - starts > n
-            begin = starts[longer]
-            parts.append(text[longer] | _place(chunk.hashes(begin, begin + n) + np.uint64(n)))
-        keys = np.unique(np.concatenate(parts))
-        features.append((keys & ((1 << BITS) - 1)).astype(np.int32))
-        counts.append(np.bincount(keys >> BITS, minlength=len(chunk)))
-    if not features:
+    found = list(chunk_features(column))
+    if not found:
         return np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
-    return np.concatenate(features), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+    counts = np.concatenate([np.diff(firsts) for _, firsts in found])
+    return np.concatenate([features for features, _ in found]), np.concatenate([[0], np.cumsum(counts)])
 
 
 def _place(hashes: np.ndarray) -> np.ndarray:
@@ -131,10 +141,13 @@ class ToxicityChain:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one probability per label."""
-        features, firsts = text_features(texts)
-        out = np.zeros((len(firsts) - 1, len(self.labels)))
-        for k, model in enumerate(self.models):
-            out[:, k] = model.predict(features, firsts, _logit(out[:, :k]))
+        out = np.zeros((len(texts), len(self.labels)))
+        row = 0
+        for features, firsts in chunk_features(texts):
+            part = out[row : row + len(firsts) - 1]
+            for k, model in enumerate(self.models):
+                part[:, k] = model.predict(features, firsts, _logit(part[:, :k]))
+            row += len(part)
         return out
 
     def probabilities(self, text: Column) -> Column:

@@ -381,3 +381,17 @@ def test_memory_of_text_work_does_not_follow_the_batch():
         peak = tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()
         assert peak < 45_000_000
+
+
+def test_memory_of_toxicity_scores_does_not_follow_the_batch():
+    # Made-up texts of 16 MB in one batch.
+    texts = pa.array([" ".join(f"word{(k * 7919 + i * 31) % 5021}" for i in range(250)) for k in range(8000)])
+    assert texts.nbytes > 16_000_000
+    weights = np.linspace(-1, 1, 1 << toxicity.BITS, dtype=np.float32)
+    chain = toxicity.ToxicityChain(["a", "b"], [toxicity.LinearModel(weights, 0.1, np.zeros(k)) for k in range(2)])
+    tracemalloc.start()
+    scores = chain.predict(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 45_000_000
+    assert np.allclose(scores[[0, -1]], chain.predict(pa.array([texts[0].as_py(), texts[-1].as_py()])))
