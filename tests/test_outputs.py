@@ -62,6 +62,15 @@ def test_a_folder_of_another_run_is_refused(spark):
         pagerank(graph, max_iter=1, run_dir=folder)
 
 
+def test_rounds_of_ranking_hold_no_ids(spark, tmp_path):
+    name = F.concat(F.sha2(F.col("id").cast("string"), 512), F.sha2((-F.col("id")).cast("string"), 512))
+    ids = spark.range(4000).select(name.alias("id"))
+    edges = spark.range(8000).select((F.col("id") % 4000).alias("id")).select(name.alias("src")).withColumn("dst", F.col("src"))
+    pagerank(Graph(ids, edges), max_iter=2, run_dir=str(tmp_path))
+    written = sum(f.stat().st_size for f in (tmp_path / "state" / "round=000002").rglob("*.parquet"))
+    assert 0 < written < 4000 * 20
+
+
 def test_ranks_by_kind_and_paths_from_a_place(spark, tmp_path):
     people = [("a", "A", 1), ("b", "B", 2), ("c", "C", 3)]
     rels = [("a", "b", " Follow"), ("b", "c", "friend\t"), ("c", "a", None)]
