@@ -96,6 +96,18 @@ def test_repeated_passages_of_rows_that_share_an_id(spark):
     assert sorted(map(repr, map(tuple, found.drop("kept").collect()))) == sorted(map(repr, want))
 
 
+def test_copied_runs_are_compared_once(spark, monkeypatch):
+    """However many texts share a passage, the text in its middle is looked at once."""
+    passage = " ".join(words(1, 400))
+    texts = [f"{' '.join(words(k, 20))} {passage} {' '.join(words(-k, 20))}" for k in range(2, 42)] + [passage[300:900]]
+    tables, save = {}, repeated_text.saved
+    monkeypatch.setattr(repeated_text, "saved", lambda df, name: tables.setdefault(name, save(df, name)))
+    found = repeated_text.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), length=200)
+    assert [tuple(r[1:]) for r in found.drop("kept").orderBy("id").collect()] == without_repeats_by_force(texts, 200)
+    compared = tables["wanted"].select(F.explode("runs.counts").alias("n")).agg(F.sum("n")).first()[0]
+    assert compared < sum(map(len, texts)) / 4
+
+
 def test_one_of_each_class(spark):
     base = " ".join(words(1, 300))
     rows = [(1, base, "a"), (1, base, "a"), (2, base + " end", "b"), (3, " ".join(words(2, 50)), "c"), (3, "another text", "d"), (None, "x", "e")]
