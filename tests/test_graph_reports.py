@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphloom.graph import Graph
-from graphloom.operators import paths
+from graphloom.operators import paths, suggestions
 from graphloom.operators.pregel import pregel
 from graphloom.operators.propagate import NegativeCycleError
 from graphloom.operators.suggestions import suggest_neighbours
@@ -38,6 +38,19 @@ def test_suggested_neighbours(spark, busy):
     assert {(r["id"], r["suggested"]): (r["shared"], r["position"]) for r in found} == suggestions_by_force(edges, 3)
 
 
+def test_pairs_of_suggestions_get_as_many_tasks_as_they_need(spark, monkeypatch):
+    """What one task counts stays the same however many pairs there are."""
+    rng = random.Random(3)
+    edges = {(f"u{rng.randrange(60)}", f"u{rng.randrange(60)}") for _ in range(900)}
+    counted, count = [], suggestions._counted
+    monkeypatch.setattr(suggestions, "PAIRS", 500, raising=False)
+    monkeypatch.setattr(suggestions, "_counted", lambda rows, *key: counted.append(rows) or count(rows, *key))
+    found = suggest_neighbours(spark.createDataFrame(sorted(edges), "src string, dst string")).collect()
+    assert {(r["id"], r["suggested"]): (r["shared"], r["position"]) for r in found} == suggestions_by_force(edges)
+    pairs = counted[0].count()
+    assert pairs > 10_000 and counted[0].rdd.getNumPartitions() == pairs // 500 + 1
+
+
 def test_people_to_follow(spark, data_root):
     data = f"{data_root}/odd"
     people = {r["id"] for r in spark.read.parquet(f"{data}/people.parquet").collect()} - {None}
